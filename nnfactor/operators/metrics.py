@@ -76,9 +76,11 @@ def error_sums(cells: DataFrame, user_factors: DataFrame, item_factors: DataFram
         missing.alias("missing"),
     )
     if fail_on_missing:
-        agg = agg.withColumn(
+        # every output depends on the check, so no projection can prune it away
+        fail = F.raise_error(F.concat(F.lit("rated ids without a factor row in "), F.col("missing").cast("string"), F.lit(" cells")))
+        agg = agg.select(
+            *[F.when(F.col("missing") > 0, fail).otherwise(F.col(c)).alias(c) for c in agg.columns if c != "missing"],
             "missing",
-            F.when(F.col("missing") > 0, F.raise_error(F.concat(F.lit("rated ids without a factor row in "), F.col("missing").cast("string"), F.lit(" cells")))).otherwise(F.col("missing")),
         )
     return agg
 
@@ -90,8 +92,7 @@ def relative_error_table(cells: DataFrame, user_factors: DataFrame, item_factors
         F.sqrt("norm_sq").alias("rating_norm"),
         F.sqrt("row_residual_sq").alias("residual_norm"),
         F.when(F.col("norm_sq") > 0, F.sqrt("row_residual_sq") / F.sqrt("norm_sq")).alias("relative_error"),
-        F.col("missing"),
-    ).drop("missing")
+    )
 
 
 def relative_error(cells: DataFrame, user_factors: DataFrame, item_factors: DataFrame, **sizes) -> float | None:

@@ -1,3 +1,225 @@
-"""DuckDB reference SQL for the queries whose results plain SQL can state."""
+"""Reference SQL, in DuckDB's dialect, for the jobs whose results plain SQL can state.
 
-REFERENCE_SQL: dict[str, str] = {}
+Each statement reads the tables as views named after them (``ratings``,
+``saved_factors``, ...) and returns the same columns as the Spark job of the
+same name. Tests run both and compare. Training jobs have no entry: their
+sequential coordinate updates are not plain SQL.
+"""
+
+from __future__ import annotations
+
+RANK = 10
+
+
+def _list(expr_of_k, n: int = RANK) -> str:
+    return "list_value(" + ", ".join(expr_of_k(k) for k in range(1, n + 1)) + ")"
+
+
+# Grammar of a numeric CSV field, the same as the Spark parser's.
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_SPECIAL = r"[+-]?(NaN|Infinity)"
+
+_FINAL = "(SELECT DISTINCT side, id, features FROM saved_factors WHERE model_id = 'hals-r10-final')"
+
+_SPLIT_LINES = rf"""
+WITH l AS (
+  SELECT source, line_no, string_split(line, ',') AS p
+  FROM rating_lines
+  WHERE line_no <> 1 AND regexp_replace(line, '[ \t\r]', '', 'g') <> ''
+), f AS (
+  SELECT source, line_no, len(p) AS n,
+         CASE WHEN len(p) >= 1 THEN regexp_replace(p[1], '^ +|[ \r]+$', '', 'g') END AS t1,
+         CASE WHEN len(p) >= 2 THEN regexp_replace(p[2], '^ +|[ \r]+$', '', 'g') END AS t2,
+         CASE WHEN len(p) >= 3 THEN regexp_replace(p[3], '^ +|[ \r]+$', '', 'g') END AS t3
+  FROM l
+), v AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(t1, '{_DECIMAL}') OR regexp_full_match(t1, '{_SPECIAL}') THEN TRY_CAST(t1 AS DOUBLE) END AS v1,
+         CASE WHEN regexp_full_match(t2, '{_DECIMAL}') OR regexp_full_match(t2, '{_SPECIAL}') THEN TRY_CAST(t2 AS DOUBLE) END AS v2,
+         CASE WHEN regexp_full_match(t3, '{_DECIMAL}') OR regexp_full_match(t3, '{_SPECIAL}') THEN TRY_CAST(t3 AS DOUBLE) END AS v3
+  FROM f
+)
+"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "matrix_shape": """
+SELECT count(*)::BIGINT AS ratings, count(DISTINCT user_id)::BIGINT AS users, count(DISTINCT movie_id)::BIGINT AS items
+FROM ratings
+""",
+    "rating_norm": "SELECT sqrt(coalesce(sum(rating * rating), 0)) AS norm FROM ratings",
+    "collapse_duplicate_pairs": """
+SELECT user_id AS "user", movie_id AS item, sum(rating) AS rating, count(*)::BIGINT AS n_rows
+FROM ratings GROUP BY user_id, movie_id
+""",
+    "ratings_by_item": """
+SELECT movie_id AS item, list({'user': user_id, 'rating': rating} ORDER BY user_id, rating) AS entries, count(*)::BIGINT AS n
+FROM ratings GROUP BY movie_id
+""",
+    "ratings_by_user": """
+SELECT user_id AS "user", list({'item': movie_id, 'rating': rating} ORDER BY movie_id, rating) AS entries, count(*)::BIGINT AS n
+FROM ratings GROUP BY user_id
+""",
+    "validate_ratings": 'SELECT user_id::INTEGER AS "user", movie_id::INTEGER AS item, rating::DOUBLE AS rating FROM ratings',
+    "implicit_ratings": """
+SELECT DISTINCT ON (event_id) event_id, customer_id AS "user", product_id AS item, 1.0::DOUBLE AS rating
+FROM purchase_events ORDER BY event_id, arrived_at, customer_id, product_id
+""",
+    "purchase_matrix": """
+SELECT "user", item, count(*)::DOUBLE AS rating FROM (
+  SELECT DISTINCT ON (event_id) event_id, customer_id AS "user", product_id AS item
+  FROM purchase_events ORDER BY event_id, arrived_at, customer_id, product_id
+) GROUP BY "user", item
+""",
+    "doc_term_matrix": """
+SELECT doc_id AS "user", term AS item, sum("count")::DOUBLE AS rating
+FROM (SELECT DISTINCT doc_id, chunk, term, "count" FROM doc_terms WHERE term IS NOT NULL)
+GROUP BY doc_id, term
+""",
+    "attach_factors": """
+SELECT r.user_id, r.movie_id, r.rating::DOUBLE AS rating, f.features
+FROM ratings r
+JOIN (SELECT DISTINCT id, features FROM saved_factors WHERE model_id = 'hals-r10-snap' AND side = 'item') f
+  ON r.movie_id = f.id
+""",
+    "factor_gram": f"""
+WITH f AS {_FINAL}, idx AS (SELECT range AS i FROM range({RANK}))
+SELECT f.side, a.i::INTEGER AS i, b.i::INTEGER AS j, sum(f.features[a.i + 1] * f.features[b.i + 1]) AS value
+FROM f CROSS JOIN idx a CROSS JOIN idx b
+GROUP BY f.side, a.i, b.i
+""",
+    "component_sums": """
+WITH f AS (SELECT DISTINCT model_id, side, id, features FROM saved_factors),
+e AS (SELECT model_id, side, unnest(range(1, len(features) + 1)) AS pos, unnest(features) AS v FROM f),
+s AS (SELECT model_id, side, pos, sum(v) AS s FROM e GROUP BY model_id, side, pos)
+SELECT model_id, side, list(s ORDER BY pos) AS sums FROM s GROUP BY model_id, side
+""",
+    "normalize_factors": f"""
+WITH f AS {_FINAL},
+e AS (SELECT unnest(range(1, {RANK} + 1)) AS pos, unnest(features) AS v FROM f WHERE side = 'user'),
+s AS (SELECT pos, CASE WHEN sum(v) = 0 THEN 1.0 ELSE sum(v) END AS s FROM e GROUP BY pos),
+sv AS (SELECT list(s ORDER BY pos) AS s FROM s)
+SELECT f.side, f.id,
+       CASE WHEN f.side = 'user' THEN list_transform(range(1, {RANK} + 1), lambda k: f.features[k] / sv.s[k])
+            ELSE list_transform(range(1, {RANK} + 1), lambda k: f.features[k] * sv.s[k]) END AS features
+FROM f CROSS JOIN sv
+""",
+    "init_factors": f"""
+WITH ids AS (
+  SELECT DISTINCT 'user' AS side, user_id AS id FROM ratings
+  UNION ALL SELECT DISTINCT 'item' AS side, movie_id AS id FROM ratings
+), draws AS (
+  SELECT side, id, j, md5(concat_ws(':', '0', side, id::VARCHAR, j::VARCHAR)) AS h
+  FROM ids CROSS JOIN (SELECT range AS j FROM range({RANK}))
+)
+SELECT side, id, list(greatest(0.0,
+         sqrt(-2.0 * ln((('0x' || substr(h, 1, 8))::BIGINT + 0.5) / 4294967296.0))
+         * cos(2.0 * pi() * (('0x' || substr(h, 9, 8))::BIGINT + 0.5) / 4294967296.0)) ORDER BY j) AS features
+FROM draws GROUP BY side, id
+""",
+    "score_pairs": """
+WITH f AS (SELECT DISTINCT model_id, side, id, features FROM saved_factors)
+SELECT r.request_id,
+       CASE WHEN w.features IS NULL OR h.features IS NULL THEN 'NaN'::DOUBLE
+            ELSE list_sum(list_transform(range(1, len(w.features) + 1), lambda k: w.features[k] * h.features[k])) END AS prediction
+FROM score_requests r
+LEFT JOIN f w ON w.side = 'user' AND w.model_id = r.model_id AND w.id = r.user_id
+LEFT JOIN f h ON h.side = 'item' AND h.model_id = r.model_id AND h.id = r.movie_id
+""",
+    "transform_ratings": f"""
+WITH f AS {_FINAL}
+SELECT r.user_id, r.movie_id, r.rating::DOUBLE AS rating, r.rated_at,
+       CASE WHEN w.features IS NULL OR h.features IS NULL THEN 'NaN'::DOUBLE
+            ELSE list_sum(list_transform(range(1, {RANK} + 1), lambda k: w.features[k] * h.features[k])) END AS prediction
+FROM ratings r
+LEFT JOIN f w ON w.side = 'user' AND w.id = r.user_id
+LEFT JOIN f h ON h.side = 'item' AND h.id = r.movie_id
+""",
+    "residual_norm": f"""
+WITH f AS {_FINAL}
+SELECT sqrt(sum(pow(r.rating - list_sum(list_transform(range(1, {RANK} + 1), lambda k: w.features[k] * h.features[k])), 2))) AS residual
+FROM ratings r
+JOIN f w ON w.side = 'user' AND w.id = r.user_id
+JOIN f h ON h.side = 'item' AND h.id = r.movie_id
+""",
+    "relative_error": f"""
+WITH f AS {_FINAL},
+e AS (
+  SELECT r.rating, r.rating - list_sum(list_transform(range(1, {RANK} + 1), lambda k: w.features[k] * h.features[k])) AS d
+  FROM ratings r
+  JOIN f w ON w.side = 'user' AND w.id = r.user_id
+  JOIN f h ON h.side = 'item' AND h.id = r.movie_id
+)
+SELECT sqrt(sum(rating * rating)) AS rating_norm, sqrt(sum(d * d)) AS residual_norm,
+       CASE WHEN sum(rating * rating) > 0 THEN sqrt(sum(d * d)) / sqrt(sum(rating * rating)) END AS relative_error
+FROM e
+""",
+    "full_matrix_error": f"""
+WITH f AS {_FINAL},
+R AS (SELECT user_id AS u, movie_id AS m, sum(rating) AS r FROM ratings GROUP BY 1, 2),
+W AS (SELECT id, features FROM f WHERE side = 'user' AND id IN (SELECT u FROM R)),
+H AS (SELECT id, features FROM f WHERE side = 'item' AND id IN (SELECT m FROM R)),
+P AS (
+  SELECT W.id AS u, H.id AS m, list_sum(list_transform(range(1, {RANK} + 1), lambda k: W.features[k] * H.features[k])) AS p
+  FROM W CROSS JOIN H
+),
+S AS (SELECT sqrt(sum(pow(coalesce(R.r, 0) - P.p, 2))) AS full_error FROM P LEFT JOIN R USING (u, m)),
+N AS (SELECT sqrt(sum(r * r)) AS r_norm FROM R)
+SELECT S.full_error, N.r_norm, CASE WHEN N.r_norm > 0 THEN S.full_error / N.r_norm END AS relative_full_error
+FROM S CROSS JOIN N
+""",
+    "factor_cross_product": f"""
+WITH f AS {_FINAL},
+W AS (SELECT id, features FROM f WHERE side = 'user'),
+H AS (SELECT id, features FROM f WHERE side = 'item')
+SELECT 'item' AS side, r.movie_id AS id, {_list(lambda k: f"sum(r.rating * W.features[{k}])")} AS c
+FROM ratings r JOIN W ON W.id = r.user_id GROUP BY r.movie_id
+UNION ALL
+SELECT 'user' AS side, r.user_id AS id, {_list(lambda k: f"sum(r.rating * H.features[{k}])")} AS c
+FROM ratings r JOIN H ON H.id = r.movie_id GROUP BY r.user_id
+""",
+    "parse_trial_log": f"""
+WITH t AS (SELECT log_name, line_no, string_split(trim(line), ',') AS p FROM trial_log)
+SELECT log_name, line_no, p[1]::INTEGER AS trial, p[2]::INTEGER AS max_iter, p[3]::BIGINT AS train_ms,
+       CASE WHEN p[4] = 'NaN' THEN NULL ELSE p[4]::DOUBLE END AS relative_error
+FROM t
+WHERE len(p) = 4
+  AND regexp_full_match(p[1], '[+-]?[0-9]+') AND regexp_full_match(p[2], '[+-]?[0-9]+')
+  AND regexp_full_match(p[3], '[+-]?[0-9]+')
+  AND (regexp_full_match(p[4], '{_DECIMAL}') OR p[4] = 'NaN')
+""",
+    "trial_log_summary": f"""
+WITH t AS (SELECT log_name, line_no, string_split(trim(line), ',') AS p FROM trial_log),
+r AS (
+  SELECT log_name, p[2]::INTEGER AS max_iter, p[3]::BIGINT AS train_ms,
+         CASE WHEN p[4] = 'NaN' THEN NULL ELSE p[4]::DOUBLE END AS relative_error
+  FROM t
+  WHERE len(p) = 4
+    AND regexp_full_match(p[1], '[+-]?[0-9]+') AND regexp_full_match(p[2], '[+-]?[0-9]+')
+    AND regexp_full_match(p[3], '[+-]?[0-9]+')
+    AND (regexp_full_match(p[4], '{_DECIMAL}') OR p[4] = 'NaN')
+)
+SELECT s.plan_id, s.algorithm, s.dataset, r.max_iter, count(*)::BIGINT AS trials,
+       median(r.train_ms::DOUBLE) AS median_train_ms, median(r.relative_error) AS median_relative_error,
+       min(r.relative_error) AS best_relative_error
+FROM r JOIN sweep_plans s ON s.log_name = r.log_name
+GROUP BY s.plan_id, s.algorithm, s.dataset, r.max_iter
+""",
+    "read_ratings_csv": _SPLIT_LINES
+    + """
+SELECT source, line_no, v1 AS "userId", v2 AS "movieId", v3 AS rating FROM v
+""",
+    "rating_line_errors": _SPLIT_LINES
+    + """
+SELECT source, line_no, reason FROM (
+  SELECT source, line_no,
+    CASE WHEN n < 3 THEN 'missing_field'
+         WHEN t1 = '' OR t2 = '' OR t3 = '' THEN 'empty_field'
+         WHEN v1 IS NULL OR v2 IS NULL OR v3 IS NULL THEN 'not_numeric'
+         WHEN NOT (isfinite(v1) AND v1 > -2147483649 AND v1 < 2147483648)
+           OR NOT (isfinite(v2) AND v2 > -2147483649 AND v2 < 2147483648) THEN 'id_out_of_range'
+         WHEN NOT isfinite(v3) THEN 'rating_not_finite'
+    END AS reason
+  FROM v
+) WHERE reason IS NOT NULL
+""",
+}
