@@ -42,6 +42,11 @@ WITH l AS (
 """
 
 REFERENCE_SQL: dict[str, str] = {
+    "customer_part_matrix": """
+SELECT o.o_custkey AS "user", l.l_partkey AS item, sum(l.l_quantity)::DOUBLE AS rating
+FROM lineitem l JOIN orders o ON o.o_orderkey = l.l_orderkey
+GROUP BY o.o_custkey, l.l_partkey
+""",
     "matrix_shape": """
 SELECT count(*)::BIGINT AS ratings, count(DISTINCT user_id)::BIGINT AS users, count(DISTINCT movie_id)::BIGINT AS items
 FROM ratings

@@ -12,7 +12,7 @@ from conftest import data_dir
 from nnfactor.plans import matrix_jobs, model_jobs
 from nnfactor.plans.reference_sql import REFERENCE_SQL
 
-TABLES = ["ratings", "rating_lines", "purchase_events", "doc_terms", "saved_factors", "score_requests", "sweep_plans", "trial_log"]
+TABLES = ["lineitem", "orders", "ratings", "rating_lines", "purchase_events", "doc_terms", "saved_factors", "score_requests", "sweep_plans", "trial_log"]
 JOBS = {name: getattr(matrix_jobs, name, None) or getattr(model_jobs, name) for name in REFERENCE_SQL}
 
 
