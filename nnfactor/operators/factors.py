@@ -155,16 +155,24 @@ def sweep_input(
     """
     f = fixed.selectExpr(f"id AS {other}", "features AS _f")
     f = maybe_broadcast(f, n_fixed_rows, rank, limit)
+    ks = range(rank)
+    # every value column is a plain double, so the aggregation stays a hash
+    # aggregate with map-side partials (an array-valued buffer would force a
+    # sort-based aggregate)
     contributions = cells.select(by, other, "rating").join(f, other, "inner").selectExpr(
-        f"{by} AS id", "rating", "_f", "CAST(NULL AS array<double>) AS x"
+        f"{by} AS id", *[f"rating * _f[{j}] AS c{j}" for j in ks], *[f"CAST(NULL AS double) AS x{j}" for j in ks]
     )
-    rows = x.selectExpr("id", "CAST(NULL AS double) AS rating", "CAST(NULL AS array<double>) AS _f", "features AS x")
-    sums = ", ".join(f"sum(rating * _f[{j}])" for j in range(rank))
+    rows = x.selectExpr("id", *[f"CAST(NULL AS double) AS c{j}" for j in ks], *[f"features[{j}] AS x{j}" for j in ks])
+    # each id has one row in x, so the sum of its x values is that row itself
     agg = contributions.unionByName(rows).groupBy("id").agg(
-        F.expr("first(x, true) AS x"), F.expr(f"array({sums}) AS c")
+        *[F.expr(f"sum(c{j}) AS c{j}") for j in ks], *[F.expr(f"sum(x{j}) AS x{j}") for j in ks], F.expr("count(x0) AS _rows")
     )
     # ids that appear only in the cells (no row in x) are not updated
-    return agg.where("x IS NOT NULL").selectExpr("id", "x", "transform(c, v -> coalesce(v, 0D)) AS c")
+    return agg.where("_rows > 0").selectExpr(
+        "id",
+        "array(" + ", ".join(f"x{j}" for j in ks) + ") AS x",
+        "array(" + ", ".join(f"coalesce(c{j}, 0D)" for j in ks) + ") AS c",
+    )
 
 
 def half_step(
