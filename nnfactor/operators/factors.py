@@ -48,7 +48,7 @@ def maybe_broadcast(df: DataFrame, n_rows: int | None, rank: int, limit: int | N
     Above the limit (or with no count) the join stays a shuffle join, which
     adaptive execution can still split for skewed keys.
     """
-    if n_rows is None or limit is None or limit < 0:
+    if n_rows is None or n_rows < 0 or limit is None or limit < 0:
         return df
     return F.broadcast(df) if factor_bytes(n_rows, rank) <= limit else df
 
@@ -163,15 +163,15 @@ def sweep_input(
         f"{by} AS id", *[f"rating * _f[{j}] AS c{j}" for j in ks], *[f"CAST(NULL AS double) AS x{j}" for j in ks]
     )
     rows = x.selectExpr("id", *[f"CAST(NULL AS double) AS c{j}" for j in ks], *[f"features[{j}] AS x{j}" for j in ks])
-    # each id has one row in x, so the sum of its x values is that row itself
-    agg = contributions.unionByName(rows).groupBy("id").agg(
-        *[F.expr(f"sum(c{j}) AS c{j}") for j in ks], *[F.expr(f"sum(x{j}) AS x{j}") for j in ks], F.expr("count(x0) AS _rows")
-    )
+    # each id has one row in x, so the sum of its x values is that row itself;
+    # all sums go into one struct expression, built with a single call
+    sums = ", ".join([f"'c{j}', sum(c{j})" for j in ks] + [f"'x{j}', sum(x{j})" for j in ks] + ["'rows', count(x0)"])
+    agg = contributions.unionByName(rows).groupBy("id").agg(F.expr(f"named_struct({sums}) AS s"))
     # ids that appear only in the cells (no row in x) are not updated
-    return agg.where("_rows > 0").selectExpr(
+    return agg.where("s.rows > 0").selectExpr(
         "id",
-        "array(" + ", ".join(f"x{j}" for j in ks) + ") AS x",
-        "array(" + ", ".join(f"coalesce(c{j}, 0D)" for j in ks) + ") AS c",
+        "array(" + ", ".join(f"s.x{j}" for j in ks) + ") AS x",
+        "array(" + ", ".join(f"coalesce(s.c{j}, 0D)" for j in ks) + ") AS c",
     )
 
 

@@ -13,7 +13,7 @@ dense product, from the cells and the two ``rank × rank`` Gram matrices:
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nnfactor.functions.arrays import dot, literal_vector
@@ -38,24 +38,33 @@ def predict(
 
 def _cell_terms(cells: DataFrame, user_factors: DataFrame, item_factors: DataFrame, n_users=None, n_items=None, rank=None, limit=None):
     """Cells joined to both factor tables, with the prediction ``_p`` (null when a row is missing)."""
-    w = user_factors.select(F.col("id").alias("user"), F.col("features").alias("_w"))
-    h = item_factors.select(F.col("id").alias("item"), F.col("features").alias("_h"))
+    w = user_factors.selectExpr("id AS user", "features AS _w")
+    h = item_factors.selectExpr("id AS item", "features AS _h")
     if rank is not None:
         w = maybe_broadcast(w, n_users, rank, limit)
         h = maybe_broadcast(h, n_items, rank, limit)
     j = cells.join(w, "user", "left").join(h, "item", "left")
-    return j.withColumn("_p", dot(F.col("_w"), F.col("_h")))
+    return j.selectExpr("rating", "n_rows", "sumsq", "aggregate(zip_with(_w, _h, (a, b) -> a * b), 0D, (s, v) -> s + v) AS _p")
 
 
-def _row_residual_sq(rating: Column, n_rows: Column, sumsq: Column, p: Column) -> Column:
-    """Σ over a cell's input rows of (r − p)².
+# Σ over a cell's input rows of (r − p)², as the spread of the rows around
+# their mean plus the squared miss of the mean; exact when a cell holds one row.
+_ROW_RESIDUAL_SQ = (
+    "CASE WHEN n_rows = 1 THEN (rating - _p) * (rating - _p) "
+    "ELSE greatest(0D, sumsq - rating * rating / n_rows) + n_rows * (rating / n_rows - _p) * (rating / n_rows - _p) END"
+)
 
-    Written as the spread of the rows around their mean plus the squared
-    miss of the mean, which stays exact when the cell holds one row.
-    """
-    mean = rating / n_rows
-    spread = F.greatest(F.lit(0.0), sumsq - rating * mean)
-    return F.when(n_rows == 1, (rating - p) * (rating - p)).otherwise(spread + n_rows * (mean - p) * (mean - p))
+_ERROR_SUMS = (
+    "named_struct("
+    "'norm_sq', coalesce(sum(sumsq), 0D), "
+    f"'row_residual_sq', coalesce(sum({_ROW_RESIDUAL_SQ}), 0D), "
+    "'cell_residual_sq', coalesce(sum((rating - _p) * (rating - _p)), 0D), "
+    "'cell_pred_sq', coalesce(sum(_p * _p), 0D), "
+    "'cell_norm_sq', coalesce(sum(rating * rating), 0D), "
+    "'missing', sum(CASE WHEN _p IS NULL THEN 1 ELSE 0 END)) AS s"
+)
+
+_SUM_NAMES = ("norm_sq", "row_residual_sq", "cell_residual_sq", "cell_pred_sq", "cell_norm_sq")
 
 
 def error_sums(cells: DataFrame, user_factors: DataFrame, item_factors: DataFrame, fail_on_missing: bool = True, **sizes) -> DataFrame:
@@ -65,33 +74,21 @@ def error_sums(cells: DataFrame, user_factors: DataFrame, item_factors: DataFram
     ``prepare_cells``. With ``fail_on_missing`` the result raises when a rated
     id has no factor row.
     """
-    t = _cell_terms(cells, user_factors, item_factors, **sizes)
-    missing = F.sum(F.when(F.col("_p").isNull(), 1).otherwise(0))
-    agg = t.agg(
-        F.coalesce(F.sum("sumsq"), F.lit(0.0)).alias("norm_sq"),
-        F.coalesce(F.sum(_row_residual_sq(F.col("rating"), F.col("n_rows"), F.col("sumsq"), F.col("_p"))), F.lit(0.0)).alias("row_residual_sq"),
-        F.coalesce(F.sum((F.col("rating") - F.col("_p")) * (F.col("rating") - F.col("_p"))), F.lit(0.0)).alias("cell_residual_sq"),
-        F.coalesce(F.sum(F.col("_p") * F.col("_p")), F.lit(0.0)).alias("cell_pred_sq"),
-        F.coalesce(F.sum(F.col("rating") * F.col("rating")), F.lit(0.0)).alias("cell_norm_sq"),
-        missing.alias("missing"),
-    )
+    agg = _cell_terms(cells, user_factors, item_factors, **sizes).agg(F.expr(_ERROR_SUMS))
     if fail_on_missing:
         # every output depends on the check, so no projection can prune it away
-        fail = F.raise_error(F.concat(F.lit("rated ids without a factor row in "), F.col("missing").cast("string"), F.lit(" cells")))
-        agg = agg.select(
-            *[F.when(F.col("missing") > 0, fail).otherwise(F.col(c)).alias(c) for c in agg.columns if c != "missing"],
-            "missing",
-        )
-    return agg
+        fail = "raise_error(concat('rated ids without a factor row in ', CAST(s.missing AS string), ' cells'))"
+        return agg.selectExpr(*[f"CASE WHEN s.missing > 0 THEN {fail} ELSE s.{c} END AS {c}" for c in _SUM_NAMES], "s.missing AS missing")
+    return agg.selectExpr(*[f"s.{c} AS {c}" for c in _SUM_NAMES], "s.missing AS missing")
 
 
 def relative_error_table(cells: DataFrame, user_factors: DataFrame, item_factors: DataFrame, **sizes) -> DataFrame:
     """``(rating_norm, residual_norm, relative_error)`` over input rows; null error when the norm is 0."""
     s = error_sums(cells, user_factors, item_factors, **sizes)
-    return s.select(
-        F.sqrt("norm_sq").alias("rating_norm"),
-        F.sqrt("row_residual_sq").alias("residual_norm"),
-        F.when(F.col("norm_sq") > 0, F.sqrt("row_residual_sq") / F.sqrt("norm_sq")).alias("relative_error"),
+    return s.selectExpr(
+        "sqrt(norm_sq) AS rating_norm",
+        "sqrt(row_residual_sq) AS residual_norm",
+        "CASE WHEN norm_sq > 0 THEN sqrt(row_residual_sq) / sqrt(norm_sq) END AS relative_error",
     )
 
 

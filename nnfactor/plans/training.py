@@ -212,13 +212,21 @@ class HalsTrainer:
     # ---- steps ---------------------------------------------------------------------------
 
     def materialize_start(self, w0: DataFrame, h0: DataFrame, round_no: int) -> tuple[SideState, SideState]:
-        """Write the starting factors and summarize them (one job per side)."""
+        """Write the starting factors and summarize the user side.
+
+        The item side is updated first, so its starting summaries are never
+        read; they are left as zeros and it gets real ones after its update.
+        """
         states = []
         for side, df in ((USER, w0), (ITEM, h0)):
             path = self._location(side, round_no)
             table = self._write(df.select("id", "features"), path)
-            st = _table_stats(table, self.rank, False)
-            states.append(SideState(table, path, np.ones(self.rank), st["gram"], st["colsum"], st["n"]))
+            if side == USER:
+                st = _table_stats(table, self.rank, False)
+                states.append(SideState(table, path, np.ones(self.rank), st["gram"], st["colsum"], st["n"]))
+            else:
+                zero = np.zeros(self.rank)
+                states.append(SideState(table, path, np.ones(self.rank), np.zeros((self.rank, self.rank)), zero, -1))
         w, h = states
         self._commit(round_no, w, h)
         return w, h
