@@ -70,9 +70,9 @@ def start_from(ids: DataFrame, saved: DataFrame, rank: int) -> DataFrame:
     """Factor rows for exactly the given ids, taken from ``saved``; missing ids get zeros.
 
     Saved rows of ids not in ``ids`` are ignored; repeated saved rows of one
-    id (copies) count once.
+    id (whole-row copies) count once.
     """
-    one = saved.groupBy("id").agg(F.first("features").alias("features"))
+    one = saved.select("id", "features").distinct()
     return ids.join(one, "id", "left").select("id", F.coalesce(F.col("features"), zeros(rank)).alias("features"))
 
 

@@ -26,18 +26,15 @@ def explicit_ratings(ratings: DataFrame) -> DataFrame:
 def implicit_ratings(events: DataFrame) -> DataFrame:
     """One row per distinct event: ``(event_id, user, item, rating 1.0)``.
 
-    A redelivered event (same ``event_id``) counts once; the earliest
-    delivery is kept. Quantity and channel do not matter.
+    A redelivered event (same ``event_id``) counts once; the payload of
+    the earliest delivery is kept. ``min_by`` keeps fixed-width buffers, so
+    this is a hash aggregate with map-side partials. Quantity and channel do
+    not matter.
     """
-    first = events.groupBy("event_id").agg(
-        F.min(F.struct("arrived_at", "customer_id", "product_id")).alias("_e")
-    )
-    return first.select(
-        "event_id",
-        F.col("_e.customer_id").alias("user"),
-        F.col("_e.product_id").alias("item"),
-        F.lit(1.0).alias("rating"),
-    )
+    return events.groupBy("event_id").agg(
+        F.expr("min_by(customer_id, arrived_at) AS user"),
+        F.expr("min_by(product_id, arrived_at) AS item"),
+    ).selectExpr("event_id", "user", "item", "1.0D AS rating")
 
 
 def purchase_matrix(events: DataFrame) -> DataFrame:
@@ -86,12 +83,17 @@ def dataset_ratings(spark: SparkSession, folder: str, dataset: str) -> DataFrame
 
 
 def saved_model(saved_factors: DataFrame, model_id: str) -> tuple[DataFrame, DataFrame]:
-    """User and item factor tables ``(id, features)`` of one saved model; copies count once."""
+    """User and item factor tables ``(id, features)`` of one saved model; copies count once.
+
+    Copies are whole-row duplicates, so ``distinct`` removes them with a hash
+    aggregate (keeping one of several different rows of an id would need a
+    sort-based aggregate over the array column).
+    """
     rows = saved_factors.where(F.col("model_id") == model_id)
 
     def side(name: str) -> DataFrame:
         s = rows.where(F.col("side") == name).select("id", F.col("features").cast("array<double>").alias("features"))
-        return s.groupBy("id").agg(F.first("features").alias("features"))
+        return s.distinct()
 
     return side("user"), side("item")
 

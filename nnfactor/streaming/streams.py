@@ -88,13 +88,11 @@ def convert_stream(
         typed = typed_rating_lines(batch, header).persist()
         try:
             bad = typed.where(F.col("reason").isNotNull()).groupBy("source").agg(
-                F.min(F.struct("line_no", "reason")).alias("first_bad")
+                F.expr("min(line_no) AS line_no"), F.expr("min_by(reason, line_no) AS reason")
             )
             good = typed.join(bad.select("source"), "source", "left_anti").select("source", "line_no", "user", "item", "rating")
             good.write.mode("overwrite").parquet(_batch_path(f"{output}/rows", batch_id))
-            bad.select("source", F.col("first_bad.line_no").alias("line_no"), F.col("first_bad.reason").alias("reason")).write.mode(
-                "overwrite"
-            ).parquet(_batch_path(f"{output}/rejected", batch_id))
+            bad.write.mode("overwrite").parquet(_batch_path(f"{output}/rejected", batch_id))
         finally:
             typed.unpersist()
 
@@ -130,7 +128,7 @@ def score_stream(
     The prediction is the dot product of the named model's user and item
     rows, NaN when the model is unknown, an id is null or a row is missing.
     """
-    saved = saved_factors.dropDuplicates(["model_id", "side", "id"])
+    saved = saved_factors.select("model_id", "side", "id", "features").distinct()
     w = saved.where("side = 'user'").select("model_id", F.col("id").alias("user_id"), F.col("features").alias("_w"))
     h = saved.where("side = 'item'").select("model_id", F.col("id").alias("movie_id"), F.col("features").alias("_h"))
     requests = _source(spark, requests_folder, REQUESTS_SCHEMA, files_per_batch)
