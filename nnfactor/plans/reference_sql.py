@@ -228,3 +228,42 @@ SELECT source, line_no, reason FROM (
 ) WHERE reason IS NOT NULL
 """,
 }
+
+
+def half_step_sql(updated: str, model_id: str = "hals-r10-snap", rank: int = RANK, sweeps: int = 10) -> str:
+    """One HALS half-step from a saved model, as a chain of materialized CTEs.
+
+    ``updated`` is ``'item'`` (H from W) or ``'user'`` (W from H). Each CTE
+    applies one component update to every row, so the chain states the
+    sequential sweep exactly: component ``j`` sees the new earlier values.
+    """
+    key, other = ("movie_id", "user_id") if updated == "item" else ("user_id", "movie_id")
+    fixed = "user" if updated == "item" else "item"
+    zeros = "[" + ", ".join("0.0" for _ in range(rank)) + "]"
+    saved = f"(SELECT DISTINCT side, id, features FROM saved_factors WHERE model_id = '{model_id}')"
+    gram = ", ".join(f"sum(f[{i + 1}] * f[{j + 1}])" for i in range(rank) for j in range(rank))
+    cross = ", ".join(f"sum(R.r * F.f[{j + 1}])" for j in range(rank))
+    ctes = [
+        f"R AS (SELECT user_id, movie_id, sum(rating) AS r FROM ratings GROUP BY user_id, movie_id)",
+        f"F AS MATERIALIZED (SELECT o.id, coalesce(s.features, {zeros}) AS f FROM (SELECT DISTINCT {other} AS id FROM R) o "
+        f"LEFT JOIN {saved} s ON s.side = '{fixed}' AND s.id = o.id)",
+        f"B AS MATERIALIZED (SELECT [{gram}] AS b FROM F)",
+        f"C AS MATERIALIZED (SELECT R.{key} AS id, [{cross}] AS c FROM R JOIN F ON F.id = R.{other} GROUP BY R.{key})",
+        f"s0 AS MATERIALIZED (SELECT x.id, coalesce(s.features, {zeros}) AS x, coalesce(C.c, {zeros}) AS c "
+        f"FROM (SELECT DISTINCT {key} AS id FROM R) x LEFT JOIN {saved} s ON s.side = '{updated}' AND s.id = x.id "
+        f"LEFT JOIN C ON C.id = x.id)",
+    ]
+    n = 0
+    for _ in range(sweeps):
+        for j in range(rank):
+            diag = f"b[{j * rank + j + 1}]"
+            dot = " + ".join(f"b[{j * rank + m + 1}] * x[{m + 1}]" for m in range(rank))
+            update = f"CASE WHEN {diag} = 0 THEN x[{j + 1}] ELSE greatest(0.0, x[{j + 1}] + (c[{j + 1}] - ({dot})) / {diag}) END"
+            values = ", ".join(update if m == j else f"x[{m + 1}]" for m in range(rank))
+            ctes.append(f"s{n + 1} AS MATERIALIZED (SELECT id, [{values}] AS x, c FROM s{n} CROSS JOIN B)")
+            n += 1
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT id AS {updated}, x AS features FROM s{n}"
+
+
+REFERENCE_SQL["hals_half_step"] = half_step_sql("item")
+REFERENCE_SQL["hals_user_half_step"] = half_step_sql("user")

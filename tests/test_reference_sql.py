@@ -9,11 +9,14 @@ import duckdb
 import pytest
 from conftest import data_dir
 
-from nnfactor.plans import matrix_jobs, model_jobs
+from nnfactor.plans import matrix_jobs, model_jobs, training_jobs
 from nnfactor.plans.reference_sql import REFERENCE_SQL
 
 TABLES = ["lineitem", "orders", "ratings", "rating_lines", "purchase_events", "doc_terms", "saved_factors", "score_requests", "sweep_plans", "trial_log"]
-JOBS = {name: getattr(matrix_jobs, name, None) or getattr(model_jobs, name) for name in REFERENCE_SQL}
+JOBS = {
+    name: getattr(matrix_jobs, name, None) or getattr(model_jobs, name, None) or getattr(training_jobs, name)
+    for name in REFERENCE_SQL
+}
 
 
 def normal(v):
