@@ -267,3 +267,66 @@ def half_step_sql(updated: str, model_id: str = "hals-r10-snap", rank: int = RAN
 
 REFERENCE_SQL["hals_half_step"] = half_step_sql("item")
 REFERENCE_SQL["hals_user_half_step"] = half_step_sql("user")
+
+
+def training_sql(model_id: str = "hals-r4-init", rank: int = 4, rounds: int = 5, sweeps: int = 10) -> str:
+    """Whole HALS rounds from a saved start, as a chain of materialized CTEs.
+
+    Each round updates H from W, divides H's columns by their sums and
+    multiplies W's by them, then updates W from H and rescales the same way;
+    a zero sum counts as 1.
+    """
+    zeros = "[" + ", ".join("0.0" for _ in range(rank)) + "]"
+    saved = f"(SELECT DISTINCT side, id, features FROM saved_factors WHERE model_id = '{model_id}')"
+    ks = range(rank)
+    ctes = [
+        "R AS (SELECT user_id, movie_id, sum(rating) AS r FROM ratings GROUP BY user_id, movie_id)",
+        f"W0 AS MATERIALIZED (SELECT o.id, coalesce(s.features, {zeros}) AS x FROM (SELECT DISTINCT user_id AS id FROM R) o "
+        f"LEFT JOIN {saved} s ON s.side = 'user' AND s.id = o.id)",
+        f"H0 AS MATERIALIZED (SELECT o.id, coalesce(s.features, {zeros}) AS x FROM (SELECT DISTINCT movie_id AS id FROM R) o "
+        f"LEFT JOIN {saved} s ON s.side = 'item' AND s.id = o.id)",
+    ]
+    n = 0
+
+    def half(x_tab: str, f_tab: str, key: str, other: str, tag: str) -> str:
+        nonlocal n
+        gram = ", ".join(f"sum(x[{i + 1}] * x[{j + 1}])" for i in ks for j in ks)
+        cross = ", ".join(f"sum(R.r * F.x[{j + 1}])" for j in ks)
+        ctes.append(f"B{tag} AS MATERIALIZED (SELECT [{gram}] AS b FROM {f_tab})")
+        ctes.append(f"C{tag} AS MATERIALIZED (SELECT R.{key} AS id, [{cross}] AS c FROM R JOIN {f_tab} F ON F.id = R.{other} GROUP BY R.{key})")
+        prev = f"q{n}"
+        ctes.append(f"{prev} AS MATERIALIZED (SELECT X.id, X.x, coalesce(C.c, {zeros}) AS c FROM {x_tab} X LEFT JOIN C{tag} C ON C.id = X.id)")
+        for _ in range(sweeps):
+            for j in ks:
+                diag = f"b[{j * rank + j + 1}]"
+                dot = " + ".join(f"b[{j * rank + m + 1}] * x[{m + 1}]" for m in ks)
+                update = f"CASE WHEN {diag} = 0 THEN x[{j + 1}] ELSE greatest(0.0, x[{j + 1}] + (c[{j + 1}] - ({dot})) / {diag}) END"
+                values = ", ".join(update if m == j else f"x[{m + 1}]" for m in ks)
+                n += 1
+                ctes.append(f"q{n} AS MATERIALIZED (SELECT id, [{values}] AS x, c FROM {prev} CROSS JOIN B{tag})")
+                prev = f"q{n}"
+        n += 1
+        return prev
+
+    def rescale(x_new: str, other_tab: str, tag: str) -> tuple[str, str]:
+        sums = ", ".join(f"CASE WHEN sum(x[{j + 1}]) = 0 THEN 1.0 ELSE sum(x[{j + 1}]) END" for j in ks)
+        ctes.append(f"S{tag} AS MATERIALIZED (SELECT [{sums}] AS s FROM {x_new})")
+        div = ", ".join(f"x[{j + 1}] / s[{j + 1}]" for j in ks)
+        mul = ", ".join(f"x[{j + 1}] * s[{j + 1}]" for j in ks)
+        ctes.append(f"N{tag} AS MATERIALIZED (SELECT id, [{div}] AS x FROM {x_new} CROSS JOIN S{tag})")
+        ctes.append(f"M{tag} AS MATERIALIZED (SELECT id, [{mul}] AS x FROM {other_tab} CROSS JOIN S{tag})")
+        return f"N{tag}", f"M{tag}"
+
+    w, h = "W0", "H0"
+    for r in range(1, rounds + 1):
+        h_new = half(h, w, "movie_id", "user_id", f"h{r}")
+        h, w = rescale(h_new, w, f"h{r}")
+        w_new = half(w, h, "user_id", "movie_id", f"w{r}")
+        w, h = rescale(w_new, h, f"w{r}")
+    return (
+        "WITH " + ",\n".join(ctes)
+        + f"\nSELECT 'user' AS side, id, x AS features FROM {w} UNION ALL SELECT 'item' AS side, id, x AS features FROM {h}"
+    )
+
+
+REFERENCE_SQL["hals_train_from_start"] = training_sql()
