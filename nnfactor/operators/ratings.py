@@ -91,6 +91,8 @@ def prepare_cells(ratings: DataFrame, partitions: int | None = None) -> DataFram
     ``rating`` is the summed rating of the cell, ``n_rows`` the number of input
     rows and ``sumsq`` their sum of squared ratings, so the error over input
     rows can be computed from the cells without keeping the raw rows.
+    ``partitions`` sets the partition count of the result, which every
+    half-step scans once.
     """
     cells = ratings.groupBy("user", "item").agg(
         F.sum("rating").alias("rating"),
@@ -98,7 +100,10 @@ def prepare_cells(ratings: DataFrame, partitions: int | None = None) -> DataFram
         F.sum(F.col("rating") * F.col("rating")).alias("sumsq"),
     )
     if partitions:
-        cells = cells.coalesce(int(partitions))
+        # a hash repartition of the collapsed cells: the aggregation above
+        # keeps its own parallelism, and a hot user's cells spread over all
+        # partitions because their items differ
+        cells = cells.repartition(int(partitions), "user", "item")
     return cells
 
 
