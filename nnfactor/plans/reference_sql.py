@@ -269,12 +269,9 @@ REFERENCE_SQL["hals_half_step"] = half_step_sql("item")
 REFERENCE_SQL["hals_user_half_step"] = half_step_sql("user")
 
 
-def training_sql(model_id: str = "hals-r4-init", rank: int = 4, rounds: int = 5, sweeps: int = 10) -> str:
-    """Whole HALS rounds from a saved start, as a chain of materialized CTEs.
+def _training_ctes(model_id: str, rank: int, rounds: int, sweeps: int) -> tuple[list[str], list[tuple[str, str]]]:
+    """CTEs of whole HALS rounds from a saved start, and the (W, H) CTE names after each round (round 0 first).
 
-    Each round updates H from W, divides H's columns by their sums and
-    multiplies W's by them, then updates W from H and rescales the same way;
-    a zero sum counts as 1.
     """
     zeros = "[" + ", ".join("0.0" for _ in range(rank)) + "]"
     saved = f"(SELECT DISTINCT side, id, features FROM saved_factors WHERE model_id = '{model_id}')"
@@ -318,15 +315,48 @@ def training_sql(model_id: str = "hals-r4-init", rank: int = 4, rounds: int = 5,
         return f"N{tag}", f"M{tag}"
 
     w, h = "W0", "H0"
+    states = [(w, h)]
     for r in range(1, rounds + 1):
         h_new = half(h, w, "movie_id", "user_id", f"h{r}")
         h, w = rescale(h_new, w, f"h{r}")
         w_new = half(w, h, "user_id", "movie_id", f"w{r}")
         w, h = rescale(w_new, h, f"w{r}")
+        states.append((w, h))
+    return ctes, states
+
+
+def training_sql(model_id: str = "hals-r4-init", rank: int = 4, rounds: int = 5, sweeps: int = 10) -> str:
+    """Whole HALS rounds from a saved start, as a chain of materialized CTEs.
+
+    Each round updates H from W, divides H's columns by their sums and
+    multiplies W's by them, then updates W from H and rescales the same way;
+    a zero sum counts as 1.
+    """
+    ctes, states = _training_ctes(model_id, rank, rounds, sweeps)
+    w, h = states[-1]
     return (
         "WITH " + ",\n".join(ctes)
         + f"\nSELECT 'user' AS side, id, x AS features FROM {w} UNION ALL SELECT 'item' AS side, id, x AS features FROM {h}"
     )
 
 
+def error_per_round_sql(model_id: str = "hals-r4-init", rank: int = 4, rounds: int = 8, sweeps: int = 5) -> str:
+    """Input-row relative error and whole-matrix error after every round (round 0 is the start)."""
+    ctes, states = _training_ctes(model_id, rank, rounds, sweeps)
+    dot = " + ".join(f"W.x[{k + 1}] * H.x[{k + 1}]" for k in range(rank))
+    parts = []
+    for r, (w, h) in enumerate(states):
+        ctes.append(
+            f"E{r} AS (SELECT sqrt(sum(pow(t.rating - ({dot}), 2))) / sqrt(sum(t.rating * t.rating)) AS e "
+            f"FROM ratings t JOIN {w} W ON W.id = t.user_id JOIN {h} H ON H.id = t.movie_id)"
+        )
+        ctes.append(
+            f"G{r} AS (SELECT sqrt(sum(pow(coalesce(R.r, 0) - ({dot}), 2))) AS g "
+            f"FROM {w} W CROSS JOIN {h} H LEFT JOIN R ON R.user_id = W.id AND R.movie_id = H.id)"
+        )
+        parts.append(f"SELECT {r}::INTEGER AS round, E{r}.e AS relative_error, G{r}.g AS full_error FROM E{r} CROSS JOIN G{r}")
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL ".join(parts)
+
+
 REFERENCE_SQL["hals_train_from_start"] = training_sql()
+REFERENCE_SQL["error_per_round"] = error_per_round_sql()
