@@ -270,9 +270,7 @@ REFERENCE_SQL["hals_user_half_step"] = half_step_sql("user")
 
 
 def _training_ctes(model_id: str, rank: int, rounds: int, sweeps: int) -> tuple[list[str], list[tuple[str, str]]]:
-    """CTEs of whole HALS rounds from a saved start, and the (W, H) CTE names after each round (round 0 first).
-
-    """
+    """CTEs of whole HALS rounds from a saved start, and the (W, H) CTE names after each round (round 0 first)."""
     zeros = "[" + ", ".join("0.0" for _ in range(rank)) + "]"
     saved = f"(SELECT DISTINCT side, id, features FROM saved_factors WHERE model_id = '{model_id}')"
     ks = range(rank)
