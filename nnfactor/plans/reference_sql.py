@@ -41,6 +41,15 @@ WITH l AS (
 )
 """
 
+# The first failing check of a split line, or null when it converts.
+_REASON_CASE = """CASE WHEN n < 3 THEN 'missing_field'
+         WHEN t1 = '' OR t2 = '' OR t3 = '' THEN 'empty_field'
+         WHEN v1 IS NULL OR v2 IS NULL OR v3 IS NULL THEN 'not_numeric'
+         WHEN NOT (isfinite(v1) AND v1 > -2147483649 AND v1 < 2147483648)
+           OR NOT (isfinite(v2) AND v2 > -2147483649 AND v2 < 2147483648) THEN 'id_out_of_range'
+         WHEN NOT isfinite(v3) THEN 'rating_not_finite'
+    END"""
+
 REFERENCE_SQL: dict[str, str] = {
     "customer_part_matrix": """
 SELECT o.o_custkey AS "user", l.l_partkey AS item, sum(l.l_quantity)::DOUBLE AS rating
@@ -214,18 +223,17 @@ GROUP BY s.plan_id, s.algorithm, s.dataset, r.max_iter
 SELECT source, line_no, v1 AS "userId", v2 AS "movieId", v3 AS rating FROM v
 """,
     "rating_line_errors": _SPLIT_LINES
-    + """
-SELECT source, line_no, reason FROM (
-  SELECT source, line_no,
-    CASE WHEN n < 3 THEN 'missing_field'
-         WHEN t1 = '' OR t2 = '' OR t3 = '' THEN 'empty_field'
-         WHEN v1 IS NULL OR v2 IS NULL OR v3 IS NULL THEN 'not_numeric'
-         WHEN NOT (isfinite(v1) AND v1 > -2147483649 AND v1 < 2147483648)
-           OR NOT (isfinite(v2) AND v2 > -2147483649 AND v2 < 2147483648) THEN 'id_out_of_range'
-         WHEN NOT isfinite(v3) THEN 'rating_not_finite'
-    END AS reason
-  FROM v
-) WHERE reason IS NOT NULL
+    + f"""
+SELECT source, line_no, reason FROM (SELECT source, line_no, {_REASON_CASE} AS reason FROM v) WHERE reason IS NOT NULL
+""",
+    "rating_lines_typed": _SPLIT_LINES
+    + f"""
+SELECT source, line_no,
+       CASE WHEN reason IS NULL THEN CAST(CASE WHEN v1 >= 0 THEN floor(v1) ELSE ceil(v1) END AS INTEGER) END AS "user",
+       CASE WHEN reason IS NULL THEN CAST(CASE WHEN v2 >= 0 THEN floor(v2) ELSE ceil(v2) END AS INTEGER) END AS item,
+       CASE WHEN reason IS NULL THEN v3 END AS rating,
+       reason
+FROM (SELECT *, {_REASON_CASE} AS reason FROM v)
 """,
 }
 
@@ -358,3 +366,35 @@ def error_per_round_sql(model_id: str = "hals-r4-init", rank: int = 4, rounds: i
 
 REFERENCE_SQL["hals_train_from_start"] = training_sql()
 REFERENCE_SQL["error_per_round"] = error_per_round_sql()
+
+
+def projected_gradient_sql(model_id: str = "hals-r10-snap", rank: int = RANK) -> str:
+    """Projected gradient norm per side of a saved model restricted to the rated ids."""
+    zeros = "[" + ", ".join("0.0" for _ in range(rank)) + "]"
+    saved = f"(SELECT DISTINCT side, id, features FROM saved_factors WHERE model_id = '{model_id}')"
+    ks = range(rank)
+    gram = ", ".join(f"sum(x[{i + 1}] * x[{j + 1}])" for i in ks for j in ks)
+
+    def side(updated: str, key: str, fixed_tab: str, other: str, x_tab: str) -> str:
+        cross = ", ".join(f"sum(R.r * F.x[{j + 1}])" for j in ks)
+        g = [f"({' + '.join(f'B.b[{j * rank + m + 1}] * X.x[{m + 1}]' for m in ks)}) - coalesce(C.c[{j + 1}], 0.0)" for j in ks]
+        terms = " + ".join(f"CASE WHEN ({gj}) < 0 OR X.x[{j + 1}] > 0 THEN pow({gj}, 2) ELSE 0.0 END" for j, gj in enumerate(g))
+        return (
+            f"SELECT '{updated}' AS side, sqrt(coalesce(sum({terms}), 0.0)) AS value FROM {x_tab} X "
+            f"CROSS JOIN (SELECT [{gram}] AS b FROM {fixed_tab}) B "
+            f"LEFT JOIN (SELECT R.{key} AS id, [{cross}] AS c FROM R JOIN {fixed_tab} F ON F.id = R.{other} GROUP BY R.{key}) C ON C.id = X.id"
+        )
+
+    return (
+        "WITH R AS (SELECT user_id, movie_id, sum(rating) AS r FROM ratings GROUP BY user_id, movie_id),\n"
+        f"W AS (SELECT o.id, coalesce(s.features, {zeros}) AS x FROM (SELECT DISTINCT user_id AS id FROM R) o "
+        f"LEFT JOIN {saved} s ON s.side = 'user' AND s.id = o.id),\n"
+        f"H AS (SELECT o.id, coalesce(s.features, {zeros}) AS x FROM (SELECT DISTINCT movie_id AS id FROM R) o "
+        f"LEFT JOIN {saved} s ON s.side = 'item' AND s.id = o.id)\n"
+        + side("item", "movie_id", "W", "user_id", "H")
+        + "\nUNION ALL\n"
+        + side("user", "user_id", "H", "movie_id", "W")
+    )
+
+
+REFERENCE_SQL["projected_gradient_norm"] = projected_gradient_sql()
