@@ -398,3 +398,5 @@ def projected_gradient_sql(model_id: str = "hals-r10-snap", rank: int = RANK) ->
 
 
 REFERENCE_SQL["projected_gradient_norm"] = projected_gradient_sql()
+
+REFERENCE_SQL["save_load_model"] = f"SELECT side, id, features FROM {_FINAL}"
