@@ -42,6 +42,18 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(raw)
 
 
+# Largest factor table training broadcasts when the session's automatic
+# threshold is lower: a broadcast of this size costs far less than shuffling
+# every cell by the fixed side's id in each half-step.
+FACTOR_BROADCAST_BYTES = 256 << 20
+
+
+def factor_broadcast_limit(spark: SparkSession) -> int:
+    """Broadcast limit for factor tables: the session threshold, raised to 256 MiB; -1 stays off."""
+    session = broadcast_limit(spark)
+    return session if session < 0 else max(session, FACTOR_BROADCAST_BYTES)
+
+
 def maybe_broadcast(df: DataFrame, n_rows: int | None, rank: int, limit: int | None) -> DataFrame:
     """Hint a broadcast only when the row count is known and the size fits the limit.
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from nnfactor.functions.arrays import scale_sql
 from nnfactor.operators.factors import (
-    broadcast_limit,
+    factor_broadcast_limit,
     half_step,
     init_factors,
     safe_scale,
@@ -145,7 +145,7 @@ class HalsTrainer:
         self.scratch = scratch
         self.snapshot_dir = snapshot_dir.rstrip("/") if snapshot_dir else None
         self.track = track_gradient
-        self.limit = broadcast_limit(spark) if limit is None else limit
+        self.limit = factor_broadcast_limit(spark) if limit is None else limit
         self._made_rounds: list[int] = []
         self._step = 0
 
