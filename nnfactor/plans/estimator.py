@@ -35,7 +35,12 @@ from nnfactor.plans.training import train_hals
 class _HALSParams(HasMaxIter, HasRegParam, HasTol, HasSeed, HasPredictionCol):
     rank = Param(Params._dummy(), "rank", "rank of the factorization (>= 1)", typeConverter=TypeConverters.toInt)
     maxInternIter = Param(Params._dummy(), "maxInternIter", "coordinate sweeps per half-step (>= 1)", typeConverter=TypeConverters.toInt)
-    partitions = Param(Params._dummy(), "partitions", "partitions of the cached matrix (>= 1)", typeConverter=TypeConverters.toInt)
+    partitions = Param(
+        Params._dummy(),
+        "partitions",
+        "partitions of the cached matrix; 0 keeps the partitioning Spark chooses (>= 0)",
+        typeConverter=TypeConverters.toInt,
+    )
     userCol = Param(Params._dummy(), "userCol", "column of user ids", typeConverter=TypeConverters.toString)
     itemCol = Param(Params._dummy(), "itemCol", "column of item ids", typeConverter=TypeConverters.toString)
     ratingCol = Param(Params._dummy(), "ratingCol", "column of ratings; empty for implicit data (all 1.0)", typeConverter=TypeConverters.toString)
@@ -48,7 +53,7 @@ class _HALSParams(HasMaxIter, HasRegParam, HasTol, HasSeed, HasPredictionCol):
             rank=10,
             maxIter=10,
             maxInternIter=10,
-            partitions=10,
+            partitions=0,
             regParam=0.1,
             tol=0.1,
             seed=0,
@@ -109,7 +114,7 @@ class HALS(Estimator, _HALSParams, MLWritable, MLReadable):
         rank=10,
         maxIter=10,
         maxInternIter=10,
-        partitions=10,
+        partitions=0,
         regParam=0.1,
         tol=0.1,
         seed=0,
@@ -174,7 +179,7 @@ class HALS(Estimator, _HALSParams, MLWritable, MLReadable):
         return self._set(finalStorageLevel=value)
 
     def _check_params(self) -> None:
-        for name, low in (("rank", 1), ("maxIter", 0), ("maxInternIter", 1), ("partitions", 1)):
+        for name, low in (("rank", 1), ("maxIter", 0), ("maxInternIter", 1), ("partitions", 0)):
             v = self.getOrDefault(getattr(self, name))
             if v < low:
                 raise ValueError(f"{name} must be at least {low}, got {v}")
@@ -185,7 +190,7 @@ class HALS(Estimator, _HALSParams, MLWritable, MLReadable):
         self._check_params()
         spark = dataset.sparkSession
         typed = validate_ratings(dataset, self.getUserCol(), self.getItemCol(), self.getRatingCol(), self.getPredictionCol())
-        cells = prepare_cells(typed, self.getPartitions()).persist(_storage_level(self.getIntermediateStorageLevel()))
+        cells = prepare_cells(typed, self.getPartitions() or None).persist(_storage_level(self.getIntermediateStorageLevel()))
         try:
             result = train_hals(
                 spark,
