@@ -59,11 +59,6 @@ def component(features: Column, j: int) -> Column:
     return features.getItem(j)
 
 
-def weighted_components(features: Column, weight: Column, rank: int) -> list[Column]:
-    """``weight * features[j]`` for every component, as separate columns."""
-    return [weight * features.getItem(j) for j in range(rank)]
-
-
 def gram_sums(features: Column, rank: int) -> list[Column]:
     """Aggregates ``sum(f[i] * f[j])`` for ``i <= j`` in row-major order."""
     return [

@@ -52,13 +52,6 @@ def sweep(x: np.ndarray, c: np.ndarray, b: np.ndarray, sweeps: int) -> np.ndarra
     return x
 
 
-def masked_gradient_squares(x: np.ndarray, c: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Per-component sums of G² over entries where G < 0 or X > 0, G = X·B - C."""
-    g = x @ b - c
-    mask = (g < 0) | (x > 0)
-    return np.where(mask, g * g, 0.0).sum(axis=0)
-
-
 def make_sweep_kernel(b, sweeps: int, track_gradient: bool = False):
     """Build the ``mapInArrow`` function for one half-step.
 

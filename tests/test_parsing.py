@@ -105,3 +105,24 @@ def test_trial_log_lines(spark):
     df = spark.createDataFrame(rows, "log_name string, line_no bigint, line string")
     got = sorted(tuple(r) for r in parse_trial_lines(df).collect())
     assert got == [("x.log", 1, 1, 8, 5321, 0.9713), ("x.log", 4, 2, 16, 10, 0.001), ("x.log", 5, 3, 16, 11, None)]
+
+
+def test_line_reasons_are_the_documented_ones(lines):
+    from nnfactor.sources.rating_text import REASONS
+
+    assert {r["reason"] for r in rating_line_errors(lines).collect()} <= set(REASONS)
+
+
+def test_trial_log_round_trip(spark, tmp_path):
+    from nnfactor.plans.experiments import RESULTS_SCHEMA
+    from nnfactor.sources.trial_log import append_results, read_trial_log
+
+    first = spark.createDataFrame([("HALS", 1, 2, 3, 40, 0.5), ("HALS", 2, 2, 4, 41, None)], RESULTS_SCHEMA)
+    second = spark.createDataFrame([("HALS", 1, 4, 3, 80, 2.5e-7)], RESULTS_SCHEMA)
+    log = str(tmp_path / "x.log")
+    append_results(spark, first, log)
+    append_results(spark, second, log)
+    got = sorted((r["trial"], r["max_iter"], r["train_ms"], r["relative_error"]) for r in read_trial_log(spark, log, "x.log").collect())
+    assert got == [(1, 2, 40, 0.5), (1, 4, 80, 2.5e-7), (2, 2, 41, None)]
+    numbers = [r["line_no"] for r in read_trial_log(spark, log).collect()]
+    assert len(set(numbers)) == 3
