@@ -13,16 +13,27 @@ created itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises if none is set."""
+    """The shared checkpoint folder of the session.
+
+    The session's ``spark.checkpoint.dir`` (or ``setCheckpointDir``) is used
+    when set. When it is unset and Spark runs on a single machine (a
+    ``local`` master, where every executor thread sees the same disk), a new
+    temporary folder is set as the checkpoint folder; on a cluster an unset
+    folder is an error, since a machine-local folder would not be shared.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="nnfactor-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir (or call "
