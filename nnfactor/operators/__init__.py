@@ -1,0 +1 @@
+"""DataFrame operators: rating triplets, factor tables, metrics and the Arrow sweep kernel."""

@@ -1,0 +1 @@
+"""Training, the estimator, experiments, and the jobs that run them over a folder of tables."""
