@@ -2,8 +2,10 @@
 
 Each statement reads the tables as views named after them (``ratings``,
 ``saved_factors``, ...) and returns the same columns as the Spark job of the
-same name. Tests run both and compare. Training jobs have no entry: their
-sequential coordinate updates are not plain SQL.
+same name. Tests run both and compare. Training from a saved start is
+stated as a chain of materialized CTEs, one per component update, so the
+sequential sweep is exact; runs too long for DuckDB's expression depth
+(the resumed run) and the convergence stop have no entry.
 """
 
 from __future__ import annotations
