@@ -6,10 +6,12 @@ returns a DataFrame with a row for every input row, unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nnfactor.llm import fingerprints, language_id, mixing, toxicity, url_rules, vector_search
+from nnfactor.llm import fingerprints, language_id, mixing, near_copies, packing, tokens, toxicity, url_rules, vector_search
 from nnfactor.llm.samples import held_out
 from nnfactor.storage import Scratch
 
@@ -34,6 +36,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.top_scores(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, Scratch(spark, "search"), k=10)
 
 
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None, capacity: int = 2048) -> DataFrame:
+    """Every document's token pieces and their places in packed sequences.
+
+    ``tokenizers`` is the folder of ``byte_bpe_50k.json``; the environment
+    variable ``TOKENIZER_DIR`` names it by default.
+    """
+    docs = _table(spark, folder, "documents")
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = tokens.token_pieces(docs, tokenizer, capacity).select("doc_id", "piece", "start", "length", packing.checksum().alias("ids_crc32"))
+    return packing.pack_pieces(pieces, capacity, packing.group_count(docs.count()))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies (five words, similarity 0.8) and its number of links."""
+    found = near_copies.near_copies(_table(spark, folder, "documents"), Scratch(spark, "near"))
+    return found.select("doc_id", "class_id", "copy_of", "n_links")
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint beside that of an edited text, and how alike they are."""
     return fingerprints.fingerprint_edits(_table(spark, folder, "documents"), _partitions(spark))

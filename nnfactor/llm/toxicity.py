@@ -4,7 +4,9 @@ Every word gives its character n-grams, hashed into rows of an embedding
 table. The mean of a text's n-gram vectors goes through a linear softmax, and
 table and softmax are trained together by gradient descent in NumPy. A
 misspelt or newly joined word was never seen whole, but it shares n-grams
-with known ones and so lands near them.
+with known ones and so lands near them. A word repeated ``c`` times weighs
+``1 + log(c)``, and each mean takes in some neutral vectors, so that neither a
+repeated harmless word nor a text of a few words stands out by chance.
 
 As everything behind the mean is linear, a trained model comes down to one
 number for every n-gram: a text's log-odds are the mean of those numbers plus
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -28,6 +31,7 @@ from nnfactor.llm.samples import balanced_sample
 BUCKETS = 1 << 15
 SIZES = (3, 4, 5)
 CACHED_WORDS = 300_000
+NEUTRAL = 500
 
 
 def subwords(word: bytes) -> list[int]:
@@ -59,10 +63,12 @@ def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for label, text in zip(batch["label"], batch["text"], strict=True):
-            grams = np.array([g for w in words(text) for g in memo[w]], np.int64)
-            counts = np.bincount(grams, minlength=1)
-            at = np.flatnonzero(counts)
-            out.append((int(label), at.astype(np.int32).tobytes(), (counts[at] / max(1, len(grams))).astype(np.float32).tobytes()))
+            counts = Counter(words(text))
+            grams = [memo[w] for w in counts]
+            weights = np.repeat(1 + np.log(np.array(list(counts.values()), float)), [len(g) for g in grams])
+            sums = np.bincount(np.array([g for of_word in grams for g in of_word], np.int64), weights, minlength=1)
+            at = np.flatnonzero(sums)
+            out.append((int(label), at.astype(np.int32).tobytes(), (sums[at] / (weights.sum() + NEUTRAL)).astype(np.float32).tobytes()))
         yield pd.DataFrame(out, columns=["label", "at", "share"])
 
 
@@ -83,17 +89,19 @@ class ToxicityModel:
         memo = _Memo(of_word)
 
         def score(text: str | None) -> float:
-            total = n = 0
-            for value, grams in map(memo.__getitem__, words(text)):
-                total += value
-                n += grams
-            return 1.0 / (1.0 + math.exp(-max(-30.0, min(30.0, total / max(1, n) + self.bias))))
+            total, n = 0.0, float(NEUTRAL)
+            for word, count in Counter(words(text)).items():
+                value, grams = memo[word]
+                weight = 1.0 + math.log(count)
+                total += weight * value
+                n += weight * grams
+            return 1.0 / (1.0 + math.exp(-max(-30.0, min(30.0, total / n + self.bias))))
 
         return score
 
 
 def train_embeddings(
-    labels: np.ndarray, at: list[np.ndarray], share: list[np.ndarray], dim: int = 8, epochs: int = 12, rate: float = 0.05, batch: int = 64, seed: int = 3
+    labels: np.ndarray, at: list[np.ndarray], share: list[np.ndarray], dim: int = 8, epochs: int = 12, rate: float = 0.02, decay: float = 0.01, batch: int = 64, seed: int = 3
 ) -> ToxicityModel:
     """Train embedding table and softmax together on bags of n-grams (Adam, mini-batches)."""
     rng = np.random.default_rng(seed)
@@ -120,12 +128,13 @@ def train_embeddings(
             for p, g, (m, v) in zip((table, top, bias), (bags.T @ (error @ top.T), mean.T @ error, error.sum(axis=0)), state, strict=True):
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
+                p *= 1 - rate * decay
                 p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     return ToxicityModel((table @ (top[:, 1] - top[:, 0])) * scale, float(bias[1] - bias[0]))
 
 
-def fit_toxicity(examples: DataFrame, per_class: int = 2000) -> ToxicityModel:
-    """Train on ``(label 0/1, text)`` rows, on about ``per_class`` distinct texts of each label.
+def fit_toxicity(examples: DataFrame, per_class: int = 3000) -> ToxicityModel:
+    """Train on ``(label 0/1, text)`` rows, on about ``per_class`` distinct texts of each label (all, if fewer).
 
     Other labels and null texts are left out. Without examples of both labels
     every text scores one half.
