@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nnfactor.llm import fingerprints, language_id, mixing, near_copies, packing, tokens, toxicity, url_rules, vector_search
+from nnfactor.llm import fingerprints, language_id, language_model, mixing, near_copies, packing, repeated_text, tokens, toxicity, url_rules, vector_search
 from nnfactor.llm.samples import held_out
 from nnfactor.storage import Scratch
 
@@ -36,6 +36,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.top_scores(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, Scratch(spark, "search"), k=10)
 
 
+def _tokenizer(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def document_likelihoods(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every text's log10 probability under a model learnt from nine tenths of the documents."""
+    return language_model.score_documents(_table(spark, folder, "documents"), held_out("doc_id", 10, 0), _tokenizer(tokenizers), Scratch(spark, "likelihood"))
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None, capacity: int = 2048) -> DataFrame:
     """Every document's token pieces and their places in packed sequences.
 
@@ -43,8 +52,7 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     variable ``TOKENIZER_DIR`` names it by default.
     """
     docs = _table(spark, folder, "documents")
-    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = tokens.token_pieces(docs, tokenizer, capacity).select("doc_id", "piece", "start", "length", packing.checksum().alias("ids_crc32"))
+    pieces = tokens.token_pieces(docs, _tokenizer(tokenizers), capacity).select("doc_id", "piece", "start", "length", packing.checksum().alias("ids_crc32"))
     return packing.pack_pieces(pieces, capacity, packing.group_count(docs.count()))
 
 
@@ -54,6 +62,12 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "class_id", "copy_of", "n_links")
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere in strings of 400 bytes, and a digest of what stays."""
+    cut = repeated_text.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), Scratch(spark, "repeats"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint beside that of an edited text, and how alike they are."""
     return fingerprints.fingerprint_edits(_table(spark, folder, "documents"), _partitions(spark))
