@@ -36,13 +36,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.top_scores(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, Scratch(spark, "search"), k=10)
 
 
-def _tokenizer(folder: str | None) -> str:
+def tokenizer_file(folder: str | None = None) -> str:
+    """The tokenizer in ``folder``, or in the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def document_likelihoods(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every text's log10 probability under a model learnt from nine tenths of the documents."""
-    return language_model.score_documents(_table(spark, folder, "documents"), held_out("doc_id", 10, 0), _tokenizer(tokenizers), Scratch(spark, "likelihood"))
+    return language_model.score_documents(_table(spark, folder, "documents"), held_out("doc_id", 10, 0), tokenizer_file(tokenizers), Scratch(spark, "likelihood"))
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None, capacity: int = 2048) -> DataFrame:
@@ -52,7 +53,7 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     variable ``TOKENIZER_DIR`` names it by default.
     """
     docs = _table(spark, folder, "documents")
-    pieces = tokens.token_pieces(docs, _tokenizer(tokenizers), capacity).select("doc_id", "piece", "start", "length", packing.checksum().alias("ids_crc32"))
+    pieces = tokens.token_pieces(docs, tokenizer_file(tokenizers), capacity).select("doc_id", "piece", "start", "length", packing.checksum().alias("ids_crc32"))
     return packing.pack_pieces(pieces, capacity, packing.group_count(docs.count()))
 
 

@@ -62,39 +62,16 @@ def fill_targets(sources: DataFrame, max_epochs: float = 3.0) -> DataFrame:
     )
 
 
-def mix_sources(
-    documents: DataFrame,
-    scratch: Scratch,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-    weights: tuple[float, ...] = (1.0, 2.0, 3.0),
-    max_epochs: float = 3.0,
-    seed: int = 17,
-) -> DataFrame:
-    """How often the mix takes every document.
+def hash_bucket(id_col: str, text_col: str, seed: int) -> Column:
+    """The seeded bucket of a document; rows equal in id and text share one."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(BUCKETS)).cast("int")
 
-    Returns one row per input row: ``doc_id, text_hash, source, size,
-    source_size, target, repeats, taken``; ``taken`` is ``repeats * size``.
-    The taken words of a source differ from its target by at most half of
-    one bucket (one document, where the source has fewer than 65,536).
 
-    Null texts have size 0; null sources form one source of their own. Rows
-    equal in id and text share a bucket and are taken together. The same
-    rows and seed give the same mix whatever the partitioning. Other columns
-    are ignored. An empty table gives an empty result.
+def mixing_plan(sized: DataFrame, scratch: Scratch, weights: tuple[float, ...] = (1.0, 2.0, 3.0), max_epochs: float = 3.0) -> DataFrame:
+    """One row per source: size, target, whole repetitions, and which buckets are taken once more.
+
+    ``sized`` has ``source, size, bucket`` for every document.
     """
-    text_hash = F.xxhash64(F.col(text_col))
-    sized = scratch.materialize(
-        documents.select(
-            F.col(id_col).alias("doc_id"),
-            text_hash.alias("text_hash"),
-            F.col(source_col).alias("source"),
-            word_count(F.col(text_col)).alias("size"),
-            F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text_hash), F.lit(BUCKETS)).cast("int").alias("bucket"),
-        ),
-        "sized",
-    )
     buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     sources = buckets.groupBy("source").agg(F.sum("words").alias("source_size"))
     plan = fill_targets(cyclic_weights(sources, weights), max_epochs).withColumn(
@@ -119,10 +96,50 @@ def mix_sources(
     plan = plan.join(cuts.withColumnRenamed("source", "c"), F.col("source").eqNullSafe(F.col("c")), "left").select(
         F.col("source").alias("plan_source"), "source_size", "target", "whole", F.coalesce("last_bucket", F.lit(-1)).alias("last_bucket"), F.coalesce("flipped", F.lit(-1)).alias("flipped")
     )
-    once_more = (F.col("bucket") <= F.col("last_bucket")) != (F.col("bucket") == F.col("flipped"))
-    repeats = F.col("whole") + once_more.cast("int")
+    return scratch.materialize(plan, "plan")
+
+
+def with_repeats(documents: DataFrame, plan: DataFrame, bucket: Column, source_col: str = "source") -> DataFrame:
+    """Add ``source_size``, ``target`` and ``repeats``, how often the mix takes each document."""
+    once_more = (bucket <= F.col("last_bucket")) != (bucket == F.col("flipped"))
     return (
-        sized.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
-        .withColumn("repeats", repeats)
-        .select("doc_id", "text_hash", "source", "size", "source_size", "target", "repeats", (F.col("repeats") * F.col("size")).alias("taken"))
+        documents.join(plan, documents[source_col].eqNullSafe(F.col("plan_source")))
+        .withColumn("repeats", F.col("whole") + once_more.cast("int"))
+        .drop("plan_source", "whole", "last_bucket", "flipped")
     )
+
+
+def mix_sources(
+    documents: DataFrame,
+    scratch: Scratch,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: tuple[float, ...] = (1.0, 2.0, 3.0),
+    max_epochs: float = 3.0,
+    seed: int = 17,
+) -> DataFrame:
+    """How often the mix takes every document.
+
+    Returns one row per input row: ``doc_id, source, size, source_size,
+    target, repeats, taken``; ``taken`` is ``repeats * size``. The taken words
+    of a source differ from its target by at most half of one bucket (one
+    document, where the source has fewer than 65,536).
+
+    Null texts have size 0; null sources form one source of their own. Rows
+    equal in id and text are taken together. The same rows and seed give the
+    same mix whatever the partitioning. Other columns are ignored. An empty
+    table gives an empty result.
+    """
+    columns = {"doc_id": F.col(id_col), "source": F.col(source_col), "size": word_count(F.col(text_col)), "bucket": hash_bucket(id_col, text_col, seed)}
+    sized = scratch.materialize(documents.select(*[c.alias(n) for n, c in columns.items()]), "sized")
+    mixed = with_repeats(sized, mixing_plan(sized, scratch, weights, max_epochs), F.col("bucket"))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "repeats", (F.col("repeats") * F.col("size")).alias("taken"))
+
+
+def mixed_documents(documents: DataFrame, scratch: Scratch, seed: int = 17) -> DataFrame:
+    """The mix itself: every document as often as :func:`mix_sources` takes it, with its own columns."""
+    bucket = hash_bucket("doc_id", "text", seed)
+    sized = scratch.materialize(documents.select("source", word_count(F.col("text")).alias("size"), bucket.alias("bucket")), "sized")
+    repeated = with_repeats(documents, mixing_plan(sized, scratch), bucket)
+    return repeated.where("repeats > 0").withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(documents.columns)

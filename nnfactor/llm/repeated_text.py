@@ -29,6 +29,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from nnfactor.storage import Scratch
 
@@ -276,3 +277,9 @@ def without(text: bytes, ranges: list[dict] | None, length: int) -> tuple[bytes,
         edges[r["stop"] - 1 + length] -= 1
     gone = np.cumsum(edges[:-1]) > 0
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+
+
+@F.pandas_udf(StringType())
+def readable(kept: pd.Series) -> pd.Series:
+    """Remaining bytes as text, without characters that a removal has cut in two."""
+    return kept.map(lambda b: None if b is None else b.decode("utf-8", "ignore"))
