@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 
 from nnfactor.plans.experiments import iteration_sweep
 from nnfactor.sources.rating_text import convert_ratings_csv, read_ratings
-from nnfactor.sources.trial_log import append_results, result_line
+from nnfactor.sources.trial_log import result_line
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("step_by", type=int)
     s.add_argument("mc", type=int)
     s.add_argument("--header", action="store_true")
+    s.add_argument("--format", choices=("csv", "parquet"), help="of DATA; by default Parquet files are told from CSV text")
     s.add_argument("--log", help="folder the result lines are appended to; printed when absent")
     s.add_argument("--seed", type=int, default=0, help="trial t is seeded with SEED + t")
     s.add_argument("--inner", type=int, default=5, help="HALS coordinate sweeps per half-step")
@@ -55,14 +56,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "convert":
         convert_ratings_csv(spark, args.source, args.target, args.files, header=args.header)
         return 0
-    ratings = read_ratings(spark, args.data, header=args.header)
+    ratings = read_ratings(spark, args.data, args.format, header=args.header)
     results = iteration_sweep(
         spark, ratings, args.algorithm, args.rank, args.partitions, args.min_iter, args.max_iter, args.step_by,
-        args.mc, args.seed, args.inner,
+        args.mc, args.seed, args.inner, log=args.log,
     )
-    if args.log:
-        append_results(spark, results, args.log)
-    else:
+    if not args.log:
         for row in results.select(result_line(results).alias("line")).collect():
             print(row["line"])
     return 0

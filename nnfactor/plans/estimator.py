@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from nnfactor.operators.metrics import predict
 from nnfactor.operators.ratings import prepare_cells, validate_ratings
-from nnfactor.plans.training import train_hals
+from nnfactor.plans.training import TrainResult, train_hals
+from nnfactor.storage import path_exists
 
 
 class _HALSParams(HasMaxIter, HasRegParam, HasTol, HasSeed, HasPredictionCol):
@@ -207,6 +208,7 @@ class HALS(Estimator, _HALSParams, MLWritable, MLReadable):
         if final != "NONE":
             user, item = user.persist(_storage_level(final)), item.persist(_storage_level(final))
         model = HALSModel(user, item, self.getRank())
+        model._training = result
         return self._copyValues(model)
 
     @classmethod
@@ -224,6 +226,7 @@ class HALSModel(Model, _HALSParams, MLWritable, MLReadable):
         super().__init__()
         self._user = userFactors
         self._item = itemFactors
+        self._training: TrainResult | None = None
         if rank is not None:
             self._set(rank=rank)
 
@@ -237,6 +240,13 @@ class HALSModel(Model, _HALSParams, MLWritable, MLReadable):
         """``(id, features array<double>)`` per item."""
         return self._item
 
+    def release(self) -> None:
+        """Delete the factor tables that training left in the checkpoint folder; save the model first to keep it."""
+        self._user.unpersist()
+        self._item.unpersist()
+        if self._training is not None:
+            self._training.release()
+
     def setPredictionCol(self, value):
         return self._set(predictionCol=value)
 
@@ -252,6 +262,7 @@ class HALSModel(Model, _HALSParams, MLWritable, MLReadable):
 
     def copy(self, extra=None):
         that = HALSModel(self._user, self._item)
+        that._training = self._training
         return self._copyValues(that, extra)
 
     def write(self):
@@ -270,6 +281,9 @@ class HALSModelWriter(MLWriter):
         self.instance = instance
 
     def saveImpl(self, path: str) -> None:
+        # An overwrite has removed the folder by now.
+        if path_exists(self.sparkSession, path):
+            raise FileExistsError(f"{path} already exists; use overwrite() to replace it")
         DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession.sparkContext)
         self.instance.userFactors.write.parquet(f"{path}/userFactors")
         self.instance.itemFactors.write.parquet(f"{path}/itemFactors")

@@ -70,7 +70,7 @@ def factor_cross_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def component_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Per model and side, the sum of each component over all its rows."""
-    saved = M.read_table(spark, folder, "saved_factors").select("model_id", "side", "id", "features").distinct()
+    saved = M.read_table(spark, folder, "saved_factors").select("model_id", "side", "id", "features")
     return FX.array_sums(saved, ["model_id", "side"], "features", "sums")
 
 
@@ -92,7 +92,7 @@ def init_factors(spark: SparkSession, folder: str, rank: int = 10, seed: int = 0
 def score_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each request scored with its named model; NaN for an unknown model, a null id or a missing row."""
     requests = M.read_table(spark, folder, "score_requests")
-    saved = M.read_table(spark, folder, "saved_factors").select("model_id", "side", "id", "features").distinct()
+    saved = M.read_table(spark, folder, "saved_factors").select("model_id", "side", "id", "features")
     w = saved.where("side = 'user'").select("model_id", F.col("id").alias("user_id"), F.col("features").alias("_w"))
     h = saved.where("side = 'item'").select("model_id", F.col("id").alias("movie_id"), F.col("features").alias("_h"))
     scored = requests.select("request_id", "model_id", "user_id", "movie_id").join(w, ["model_id", "user_id"], "left").join(

@@ -27,7 +27,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nnfactor.functions.arrays import scale_sql
@@ -40,7 +40,7 @@ from nnfactor.operators.factors import (
 )
 from nnfactor.operators.kernels import make_stats_kernel
 from nnfactor.operators.metrics import projected_gradient_norm
-from nnfactor.storage import Scratch, list_names, path_exists, read_text, write_text
+from nnfactor.storage import Scratch, list_names, path_exists, read_text, write_text_whole
 
 USER, ITEM = "user", "item"
 
@@ -133,6 +133,7 @@ class HalsTrainer:
         snapshot_dir: str | None = None,
         track_gradient: bool = False,
         limit: int | None = None,
+        identity: dict | None = None,
     ):
         if rank < 1:
             raise ValueError(f"rank must be at least 1, got {rank}")
@@ -146,6 +147,8 @@ class HalsTrainer:
         self.snapshot_dir = snapshot_dir.rstrip("/") if snapshot_dir else None
         self.track = track_gradient
         self.limit = factor_broadcast_limit(spark) if limit is None else limit
+        self.identity = identity or {}
+        self.start_gradient: float | None = None
         self._made_rounds: list[int] = []
         self._step = 0
 
@@ -170,8 +173,8 @@ class HalsTrainer:
     def _commit(self, round_no: int, w: SideState, h: SideState) -> None:
         if not self.snapshot_dir:
             return
-        state = {"round": round_no, "rank": self.rank, USER: w.to_json(), ITEM: h.to_json()}
-        write_text(self.spark, f"{self.snapshot_dir}/round-{round_no:05d}/_state.json", json.dumps(state))
+        state = {"round": round_no, "identity": self.identity, "start_gradient": self.start_gradient, USER: w.to_json(), ITEM: h.to_json()}
+        write_text_whole(self.spark, f"{self.snapshot_dir}/round-{round_no:05d}/_state.json", json.dumps(state))
         self._made_rounds.append(round_no)
         # older rounds this run saved are superseded; earlier runs' files are left alone
         for old in self._made_rounds[:-1]:
@@ -181,8 +184,11 @@ class HalsTrainer:
                 hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
         self._made_rounds = [round_no]
 
-    def last_snapshot(self) -> tuple[int, SideState, SideState] | None:
-        """The last completely saved round in ``snapshot_dir``, if any."""
+    def last_snapshot(self, max_iter: int) -> tuple[int, SideState, SideState] | None:
+        """The last completely saved round in ``snapshot_dir``, if any.
+
+        Fails if another run saved it, or if it is beyond ``max_iter``.
+        """
         if not self.snapshot_dir:
             return None
         rounds = sorted(
@@ -194,8 +200,12 @@ class HalsTrainer:
             return None
         r = rounds[-1]
         state = json.loads(read_text(self.spark, f"{self.snapshot_dir}/round-{r:05d}/_state.json"))
-        if int(state["rank"]) != self.rank:
-            raise ValueError(f"snapshot in {self.snapshot_dir} has rank {state['rank']}, not {self.rank}")
+        other = [k for k in {**self.identity, **state["identity"]} if state["identity"].get(k) != self.identity.get(k)]
+        if other:
+            raise ValueError(f"the snapshot in {self.snapshot_dir} is of another run: {', '.join(sorted(other))} differ")
+        if r > max_iter:
+            raise ValueError(f"the snapshot in {self.snapshot_dir} has {r} rounds, more than {max_iter}")
+        self.start_gradient = state["start_gradient"]
 
         def side(d: dict) -> SideState:
             return SideState(
@@ -259,7 +269,7 @@ class HalsTrainer:
         most ``stop_ratio`` times the norm at the start.
         """
         history: list[dict] = []
-        p_start = None
+        p_start = self.start_gradient  # that of the first start, where a run goes on
         w_grad_sq = start_gradient**2 if start_gradient is not None else None
         r = start_round
         while r < max_iter:
@@ -270,7 +280,7 @@ class HalsTrainer:
                 p_prev = math.sqrt(w_grad_sq + before)
                 history.append({"round": r - 1, "gradient": p_prev})
                 if p_start is None:
-                    p_start = p_prev
+                    p_start = self.start_gradient = p_prev
                 elif stop_ratio is not None and p_prev <= stop_ratio * p_start:
                     # converged at the end of the previous round: keep that state
                     self._drop(new_h)
@@ -294,6 +304,24 @@ class HalsTrainer:
         return w, h, r, history
 
 
+def run_identity(cells: DataFrame, rank: int, inner_iters: int, seed: int, start: tuple[DataFrame, DataFrame] | None, start_round: int) -> dict:
+    """What a saved round must have in common with the run that goes on from it.
+
+    Cells and starting factors count by an order-free hash, ratings to six
+    digits, as sums of repeated ratings may differ in their last bits.
+    """
+
+    def digest(df: DataFrame, *columns: Column) -> str:
+        row = df.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("h")).first()
+        return f"{row['n']}-{row['h']}"
+
+    seen = {"rank": rank, "inner_iters": inner_iters, "seed": seed, "start_round": start_round}
+    seen["cells"] = digest(cells, F.col("user"), F.col("item"), F.round("rating", 6))
+    if start is not None:
+        seen["start"] = " ".join(digest(side, F.col("id"), F.col("features")) for side in start)
+    return seen
+
+
 def start_tables(
     cells: DataFrame,
     rank: int,
@@ -331,7 +359,8 @@ def train_hals(
     normal draws keyed by ``seed``. ``start_round`` numbers the rounds a
     saved start already has behind it, so ``max_iter - start_round`` rounds
     run. With ``snapshot_dir`` each round is saved and a repeated call
-    resumes from the last complete round. ``on_round(r, W, H)`` sees the
+    resumes from the last complete round; a snapshot of another input, start,
+    seed, rank or number of sweeps is refused. ``on_round(r, W, H)`` sees the
     factors after each round; ``stop_ratio`` stops at the first round whose
     projected gradient norm fell to that fraction of the start's.
     """
@@ -339,10 +368,11 @@ def train_hals(
         raise ValueError(f"maxIter must be non-negative, got {max_iter}")
     scratch = Scratch(spark, "hals", scratch_root)
     trainer = HalsTrainer(
-        spark, cells, rank, inner_iters, scratch, snapshot_dir=snapshot_dir, track_gradient=stop_ratio is not None, limit=limit
+        spark, cells, rank, inner_iters, scratch, snapshot_dir=snapshot_dir, track_gradient=stop_ratio is not None, limit=limit,
+        identity=run_identity(cells, rank, inner_iters, seed, start, start_round) if snapshot_dir else None,
     )
-    resumed = trainer.last_snapshot()
-    if resumed is not None and resumed[0] >= start_round:
+    resumed = trainer.last_snapshot(max_iter)
+    if resumed is not None:
         r0, w, h = resumed
     else:
         w0, h0 = start_tables(cells, rank, seed, start)

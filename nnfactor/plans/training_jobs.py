@@ -6,6 +6,8 @@ saved row starts at zeros and saved rows of unrated ids are ignored.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -21,7 +23,7 @@ from nnfactor.plans.estimator import HALS, model_factors
 from nnfactor.plans.model_jobs import SNAPSHOT, rated_model
 from nnfactor.plans.training import train_hals
 from nnfactor.sources import matrices as M
-from nnfactor.storage import Scratch
+from nnfactor.storage import Scratch, checkpoint_root
 
 START = "hals-r4-init"
 
@@ -64,9 +66,17 @@ def hals_train_from_start(spark: SparkSession, folder: str, rounds: int = 5, swe
     start, rank, _ = _saved_start(spark, folder, START)
     cells = _cells(spark, folder)
     result = train_hals(spark, cells, rank=rank, max_iter=rounds, inner_iters=sweeps, start=start)
+    cells.unpersist()
     return _sides(result.user_factors, result.item_factors)
 
 
+def _resume_folder(spark: SparkSession, cells: DataFrame, start: tuple[DataFrame, DataFrame], numbers: tuple[int, ...]) -> str:
+    """The folder that a repeated call of the same run finds again."""
+    sides = [s.agg(F.sum(F.xxhash64("id", "features").cast("decimal(38,0)"))).first()[0] for s in start]
+    name = hashlib.sha256(repr((cells.count(), sides, numbers)).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/nnfactor-resume/{name}"
+
+
 def hals_resume(spark: SparkSession, folder: str, target_rounds: int = 10, sweeps: int = 10, snapshot_dir: str | None = None) -> DataFrame:
     """Finish a stopped run from the saved snapshot model, saving every round so it can resume again.
 
@@ -76,10 +86,11 @@ def hals_resume(spark: SparkSession, folder: str, target_rounds: int = 10, sweep
     """
     start, rank, done = _saved_start(spark, folder, SNAPSHOT)
     cells = _cells(spark, folder)
-    snapshots = snapshot_dir or Scratch(spark, "resume").path("snapshots")
+    snapshots = snapshot_dir or _resume_folder(spark, cells, start, (done, target_rounds, sweeps))
     result = train_hals(
         spark, cells, rank=rank, max_iter=target_rounds, inner_iters=sweeps, start=start, start_round=done, snapshot_dir=snapshots
     )
+    cells.unpersist()
     return _sides(result.user_factors, result.item_factors)
 
 
@@ -116,6 +127,7 @@ def hals_until_converged(
     start, rank, _ = _saved_start(spark, folder, START)
     cells = _cells(spark, folder)
     result = train_hals(spark, cells, rank=rank, max_iter=max_rounds, inner_iters=sweeps, start=start, stop_ratio=ratio)
+    cells.unpersist()
     return _sides(result.user_factors, result.item_factors).withColumn("rounds", F.lit(result.rounds).cast("int"))
 
 
@@ -146,6 +158,7 @@ def hals_fit_doc_terms(spark: SparkSession, folder: str, rank: int = 10, rounds:
     matrix = M.doc_term_matrix(M.read_table(spark, folder, "doc_terms"))
     cells = prepare_cells(matrix).persist(StorageLevel.MEMORY_AND_DISK)
     result = train_hals(spark, cells, rank=rank, max_iter=rounds, inner_iters=sweeps, seed=seed)
+    cells.unpersist()
     docs = result.user_factors.select(F.lit("doc").alias("side"), F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("term"), "features")
     terms = result.item_factors.select(F.lit("term").alias("side"), F.lit(None).cast("bigint").alias("doc_id"), F.col("id").alias("term"), "features")
     return docs.unionByName(terms)
@@ -156,6 +169,7 @@ def hals_fit_implicit(spark: SparkSession, folder: str, rank: int = 10, rounds:
     events = M.implicit_ratings(M.read_table(spark, folder, "purchase_events")).select("user", "item", "rating")
     cells = prepare_cells(events).persist(StorageLevel.MEMORY_AND_DISK)
     result = train_hals(spark, cells, rank=rank, max_iter=rounds, inner_iters=sweeps, seed=seed)
+    cells.unpersist()
     return _sides(result.user_factors, result.item_factors)
 
 

@@ -83,17 +83,14 @@ def dataset_ratings(spark: SparkSession, folder: str, dataset: str) -> DataFrame
 
 
 def saved_model(saved_factors: DataFrame, model_id: str) -> tuple[DataFrame, DataFrame]:
-    """User and item factor tables ``(id, features)`` of one saved model; copies count once.
+    """User and item factor tables ``(id, features)`` of one saved model.
 
-    Copies are whole-row duplicates, so ``distinct`` removes them with a hash
-    aggregate (keeping one of several different rows of an id would need a
-    sort-based aggregate over the array column).
+    ``(model_id, side, id)`` identifies a row.
     """
     rows = saved_factors.where(F.col("model_id") == model_id)
 
     def side(name: str) -> DataFrame:
-        s = rows.where(F.col("side") == name).select("id", F.col("features").cast("array<double>").alias("features"))
-        return s.distinct()
+        return rows.where(F.col("side") == name).select("id", F.col("features").cast("array<double>").alias("features"))
 
     return side("user"), side("item")
 

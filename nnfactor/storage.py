@@ -63,6 +63,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def write_text_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file under another name first, so that ``path`` is never seen in part."""
+    part = f"{path}.{uuid.uuid4().hex[:8]}.part"
+    write_text(spark, part, text)
+    hpart, fs = _filesystem(spark, part)
+    if not fs.rename(hpart, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)):
+        raise OSError(f"cannot move {part} to {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     hpath, fs = _filesystem(spark, path)
     stream = fs.open(hpath)

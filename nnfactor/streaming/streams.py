@@ -213,7 +213,7 @@ def stats_stream(
         ).distinct()
         ids_path = f"{output}/ids"
         if path_exists(spark, ids_path):
-            seen = spark.read.parquet(ids_path).where(F.col("batch") < batch_id).select("side", "id")
+            seen = spark.read.schema("side string, id long, batch long").parquet(ids_path).where(F.col("batch") < batch_id).select("side", "id")
             ids = ids.join(seen, ["side", "id"], "left_anti")
         ids.write.mode("overwrite").parquet(_batch_path(ids_path, batch_id))
 

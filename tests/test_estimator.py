@@ -78,3 +78,29 @@ def test_stop_and_resume_equals_an_uninterrupted_run(spark, ratings, tmp_path):
         assert da.keys() == db.keys()
         for k in da:
             assert da[k] == pytest.approx(db[k], rel=1e-12, abs=1e-15)
+
+
+def test_snapshots_of_other_runs_are_refused(spark, tiny, tmp_path):
+    from nnfactor.operators.ratings import prepare_cells
+    from nnfactor.plans.training import train_hals
+
+    cells, snaps = prepare_cells(tiny), str(tmp_path / "snaps")
+    train_hals(spark, cells, rank=2, max_iter=2, inner_iters=2, seed=1, snapshot_dir=snaps)
+    with pytest.raises(ValueError, match="seed differ"):
+        train_hals(spark, cells, rank=2, max_iter=3, inner_iters=2, seed=2, snapshot_dir=snaps)
+    with pytest.raises(ValueError, match="more than 1"):
+        train_hals(spark, cells, rank=2, max_iter=1, inner_iters=2, seed=1, snapshot_dir=snaps)
+
+
+def test_saving_spares_an_existing_folder(spark, tiny, tmp_path):
+    from nnfactor.plans.estimator import HALS, HALSModel
+
+    model = HALS(rank=2, maxIter=1, maxInternIter=1, userCol="user", itemCol="item", ratingCol="rating").fit(tiny)
+    (tmp_path / "mine").mkdir()
+    (tmp_path / "mine" / "notes").write_text("mine")
+    with pytest.raises(Exception, match="exists"):
+        model.write().save(str(tmp_path / "mine"))
+    assert (tmp_path / "mine" / "notes").read_text() == "mine"
+    model.write().save(str(tmp_path / "new"))
+    model.release()
+    assert HALSModel.load(str(tmp_path / "new")).userFactors.count() == 2

@@ -87,8 +87,10 @@ def test_estimator_input_checks(spark):
     assert sorted(tuple(r) for r in validate_ratings(ok, "u", "i", "r").collect()) == [(3, 1, 2.0), (4, 2, -1.0)]
     for value, problem in ((1.5, "fractional"), (3e9, "32-bit"), (float("nan"), "NaN"), (None, "null")):
         bad = spark.createDataFrame([(value, 1, 1.0)], "u double, i int, r double")
-        with pytest.raises(Exception, match=problem):
+        with pytest.raises(Exception, match=f"column 'u': .*{problem}"):
             validate_ratings(bad, "u", "i", "r").collect()
+    with pytest.raises(Exception, match="column 'r': null rating"):
+        validate_ratings(spark.createDataFrame([(1, 1, None)], "u int, i int, r double"), "u", "i", "r").collect()
     with pytest.raises(ValueError, match="must be numeric"):
         validate_ratings(spark.createDataFrame([("x", 1, 1.0)], "u string, i int, r double"), "u", "i", "r")
     with pytest.raises(ValueError, match="no rows"):
@@ -126,3 +128,22 @@ def test_trial_log_round_trip(spark, tmp_path):
     assert got == [(1, 2, 40, 0.5), (1, 4, 80, 2.5e-7), (2, 2, 41, None)]
     numbers = [r["line_no"] for r in read_trial_log(spark, log).collect()]
     assert len(set(numbers)) == 3
+
+
+@pytest.mark.parametrize("field", ["12f", "3d", "\t1", "1x5"])
+def test_fields_that_only_resemble_numbers(spark, field):
+    from nnfactor.sources.rating_text import parse_rating_lines, rating_line_errors
+
+    lines = spark.createDataFrame([("a.csv", 2, f"1,2,{field}"), ("a.csv", 3, "1,2,1.5e0")], "source string, line_no long, line string")
+    assert [(r.line_no, r.reason) for r in rating_line_errors(lines).collect()] == [(2, "not_numeric")]
+    assert [r.rating for r in parse_rating_lines(lines).orderBy("line_no").collect()] == [None, 1.5]
+
+
+def test_ratings_text_under_any_name(spark, tmp_path):
+    from nnfactor.sources.rating_text import read_ratings
+
+    (tmp_path / "ratings.txt").write_text("1,2,3.5\n")
+    assert [tuple(r) for r in read_ratings(spark, str(tmp_path / "ratings.txt")).collect()] == [(1, 2, 3.5)]
+    prepared = str(tmp_path / "prepared")
+    read_ratings(spark, str(tmp_path / "ratings.txt")).write.parquet(prepared)
+    assert read_ratings(spark, prepared).count() == 1
