@@ -6,7 +6,8 @@ one power, tell whether any two spans are equal without reading them again.
 The same array gives the hash of every window of the text at once. A
 fingerprint keeps the smallest window hashes, so that texts that share
 windows share entries wherever the windows stand, and the likeness of two
-fingerprints estimates the share of common windows. Binary search over the
+fingerprints estimates the share of common windows. The hash of the whole text
+stands first and tells texts apart that differ in a word only. Binary search over the
 prefix arrays finds how far two texts agree from given places.
 """
 
@@ -106,8 +107,10 @@ def entries(prefix: PrefixHash) -> np.ndarray:
     return smallest if len(smallest) == ENTRIES else np.unique(hashes)[:ENTRIES]
 
 
-def as_text(values: np.ndarray) -> str:
-    return values.astype(">u4").tobytes().hex()
+def as_text(prefix: PrefixHash, values: np.ndarray) -> str:
+    """The hash of the whole text, then its entries, in hexadecimal digits; nothing for an empty text."""
+    whole = [int(sums[-1]) % int(PRIME) for sums in prefix.prefix] if prefix.length else []
+    return np.concatenate([np.array(whole, np.int64), values.astype(np.int64)]).astype(">u4").tobytes().hex()
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -145,7 +148,7 @@ def _row(this: tuple, after: tuple) -> tuple:
     changed = entries(edited_prefix)
     digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
     shared = prefix.common_extension(0, edited_prefix, 0)
-    return doc_id, len(text), digest, as_text(own), as_text(changed), likeness(own, changed), likeness(own, after[4]), shared
+    return doc_id, len(text), digest, as_text(prefix, own), as_text(edited_prefix, changed), likeness(own, changed), likeness(own, after[4]), shared
 
 
 def fingerprint_edits(documents: DataFrame, partitions: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
