@@ -23,7 +23,7 @@ CAPACITY = 2048
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that score below 0.7, by a model trained on those with labels."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id").select("label", "text"))
+    model = toxicity.fit_toxicity(toxicity.labelled_texts(docs, labels))
     return toxicity.score_toxicity(docs, model, score_col="_toxicity").where(F.col("_toxicity") < TOXIC).select(docs.columns)
 
 

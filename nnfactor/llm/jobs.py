@@ -78,7 +78,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being toxic; a third of the labels is held out from training."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").where(~held_out("doc_id", 3, 1)).select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.fit_toxicity(docs.join(labels, "doc_id").select("label", "text"))
+    model = toxicity.fit_toxicity(toxicity.labelled_texts(docs, labels))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -28,7 +28,7 @@ from nnfactor.llm.components import connected_components
 from nnfactor.storage import Scratch
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 BLOCK_GRAMS = 250_000
 BLOCK_ROWS = 400
 

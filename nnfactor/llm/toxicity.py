@@ -146,6 +146,16 @@ def fit_toxicity(examples: DataFrame, per_class: int = 3000) -> ToxicityModel:
     return train_embeddings(bags["label"].to_numpy(np.int64), [np.frombuffer(x, np.int32) for x in bags["at"]], [np.frombuffer(x, np.float32) for x in bags["share"]])
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, per_class: int = 3000) -> DataFrame:
+    """``(label, text)`` of about ``per_class`` labelled documents of each label.
+
+    ``labels`` has ``doc_id`` and ``label``. It is sampled before the join, so
+    what is broadcast is bounded by ``per_class`` and the texts stay in place.
+    """
+    sample = balanced_sample(labels, "label", "doc_id", per_class)
+    return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", "text")
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """Add the probability that each text is toxic; null and empty texts get the model's constant."""
 
