@@ -28,7 +28,7 @@ from nnfactor.llm.components import connected_components
 from nnfactor.storage import Scratch
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-CACHED_WORDS = 200_000
+CACHED_WORDS = 150_000
 BLOCK_GRAMS = 250_000
 BLOCK_ROWS = 400
 
@@ -83,7 +83,7 @@ def band_hashes(sets: list[np.ndarray], bands: int, rows: int, seed: int = 11) -
     return out
 
 
-def _in_parts(batch: pd.DataFrame, characters: int = 4_000_000) -> Iterator[pd.DataFrame]:
+def _in_parts(batch: pd.DataFrame, characters: int = 1_000_000) -> Iterator[pd.DataFrame]:
     """Cut a batch so that long texts don't add up to large arrays."""
     part = batch["text"].str.len().fillna(0).cumsum() // characters
     for _, rows in batch.groupby(part, sort=False):

@@ -35,7 +35,7 @@ from nnfactor.storage import Scratch
 
 GRAM = 100
 LETTERS = 2
-BIN_BYTES = 4 << 20
+BIN_BYTES = 1 << 20
 SHARD_STRINGS = 200_000
 PIECE = 1 << 20
 CROWDED = 10_000

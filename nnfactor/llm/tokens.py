@@ -47,17 +47,24 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
 
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = encoder(definition)
         for batch in batches:
-            out = []
+            out, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = np.append(encoding.encode_to_numpy(text, allowed_special="all").astype("<u4"), np.uint32(end_id)).astype("<u4")
                 start = 0
                 for piece, stop in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
-                    out.append((doc_id, piece, start, stop - start, ids[start:stop].tobytes()))
+                    out.append((None if pd.isna(doc_id) else int(doc_id), piece, start, stop - start, ids[start:stop].tobytes()))
                     start = stop
-            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": batch["doc_id"].dtype})
+                held += len(ids)
+                if held > 1_000_000:  # ids take more room than their text; pass them on in parts
+                    yield frame(out)
+                    out, held = [], 0
+            yield frame(out)
 
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return rows.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")

@@ -30,7 +30,7 @@ from nnfactor.llm.samples import balanced_sample
 
 BUCKETS = 1 << 15
 SIZES = (3, 4, 5)
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 NEUTRAL = 500
 
 
@@ -43,11 +43,12 @@ def subwords(word: bytes) -> list[int]:
 class _Memo(dict):
     """Results for words already seen, dropped as a whole when there are too many."""
 
-    def __init__(self, make: Callable[[bytes], object]):
+    def __init__(self, make: Callable[[bytes], object], most: int = CACHED_WORDS):
         self.make = make
+        self.most = most
 
     def __missing__(self, word: bytes) -> object:
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= self.most:
             self.clear()
         value = self[word] = self.make(word)
         return value
@@ -59,7 +60,7 @@ def words(text: str | None) -> list[bytes]:
 
 def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each text as its n-gram shares: at most one entry for each bucket, however long the text."""
-    memo = _Memo(subwords)
+    memo = _Memo(subwords, 20_000)
     for batch in batches:
         out = []
         for label, text in zip(batch["label"], batch["text"], strict=True):
