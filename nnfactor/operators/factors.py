@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,6 +125,19 @@ def array_sums(df: DataFrame, group_cols: Sequence[str], array_col: str, out_col
     )
 
 
+def strongest_ids(factors: DataFrame, k: int) -> DataFrame:
+    """Per component, the ``k`` ids with the largest share of its sum: ``component, position, id, share``.
+
+    Ties go to the smaller id. Zero entries are left out, so a component can
+    have fewer rows. Each task ranks its own entries first and passes on only
+    ``k`` for each component.
+    """
+    entries = factors.select("id", F.posexplode("features").alias("component", "value")).where("value > 0")
+    best = entries.withColumn("position", F.row_number().over(Window.partitionBy("component").orderBy(F.desc("value"), "id"))).where(F.col("position") <= k)
+    sums = entries.groupBy("component").agg(F.sum("value").alias("total"))
+    return best.join(F.broadcast(sums), "component").select("component", "position", "id", (F.col("value") / F.col("total")).alias("share"))
+
+
 def cross_product(
     cells: DataFrame,
     factors: DataFrame,

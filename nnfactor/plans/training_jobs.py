@@ -164,6 +164,12 @@ def hals_fit_doc_terms(spark: SparkSession, folder: str, rank: int = 10, rounds:
     return docs.unionByName(terms)
 
 
+def topic_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` strongest terms of every topic of the documents, with their shares of the topic."""
+    terms = hals_fit_doc_terms(spark, folder).where("side = 'term'").select(F.col("term").alias("id"), "features")
+    return FX.strongest_ids(terms, k).select(F.col("component").alias("topic"), "position", F.col("id").alias("term"), "share")
+
+
 def hals_fit_implicit(spark: SparkSession, folder: str, rank: int = 10, rounds: int = 10, sweeps: int = 10, seed: int = 0) -> DataFrame:
     """Purchase events as implicit feedback (each distinct event a rating of 1) factorized with HALS."""
     events = M.implicit_ratings(M.read_table(spark, folder, "purchase_events")).select("user", "item", "rating")

@@ -8,6 +8,7 @@ import pytest
 from conftest import data_dir
 
 import dense_hals as D
+from nnfactor.operators import factors as FX
 from nnfactor.operators.ratings import prepare_cells
 from nnfactor.plans import matrix_jobs, model_jobs, training_jobs
 from nnfactor.plans.experiments import PreparedInput, hals_runs
@@ -116,3 +117,18 @@ def test_als_fit_covers_every_rated_id_with_non_negative_factors(spark):
     assert model_jobs.relative_error(spark, folder).first()["rating_norm"] == pytest.approx(
         cells.agg({"sumsq": "sum"}).first()[0] ** 0.5
     )
+
+
+def test_strongest_ids_rank_by_share_with_ties_to_the_smaller_id(spark):
+    rows = [("b", [1.0, 0.0, 0.0]), ("a", [1.0, 3.0, 0.0]), ("", [2.0, 0.0, 0.0]), ("B", [0.0, 1.0, 0.0])]
+    found = FX.strongest_ids(spark.createDataFrame(rows, "id string, features array<double>"), 2)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, "", 0.5), (0, 2, "a", 0.25), (1, 1, "a", 0.75), (1, 2, "B", 0.25)]
+
+
+def test_topic_terms_have_falling_shares_of_distinct_terms(spark):
+    rows = sorted(map(tuple, training_jobs.topic_terms(spark, data_dir("sf0.001")).collect()))
+    assert rows
+    for topic in {r[0] for r in rows}:
+        _, positions, terms, shares = zip(*[r for r in rows if r[0] == topic], strict=True)
+        assert list(positions) == list(range(1, len(terms) + 1)) and len(set(terms)) == len(terms) <= 10
+        assert list(shares) == sorted(shares, reverse=True) and 0 < sum(shares) <= 1 + 1e-9
