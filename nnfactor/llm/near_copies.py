@@ -28,9 +28,10 @@ from nnfactor.llm.components import connected_components
 from nnfactor.storage import Scratch
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-CACHED_WORDS = 150_000
+CACHED_WORDS = 50_000
 BLOCK_GRAMS = 250_000
 BLOCK_ROWS = 400
+COLUMNS = 2048
 
 
 def choose_bands(threshold: float, recall: float, hashes: int = 160) -> tuple[int, int]:
@@ -141,9 +142,9 @@ def common_counts(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     column = np.cumsum(both) - 1
     used = both[ids]
     owner, ids = owner[used], column[ids[used]]
-    for first in range(0, int(both.sum()), 8192):
-        here = (ids >= first) & (ids < first + 8192)
-        marks = np.zeros((len(a) + len(b), min(8192, int(both.sum()) - first)), np.float32)
+    for first in range(0, int(both.sum()), COLUMNS):
+        here = (ids >= first) & (ids < first + COLUMNS)
+        marks = np.zeros((len(a) + len(b), min(COLUMNS, int(both.sum()) - first)), np.float32)
         marks[owner[here], ids[here] - first] = 1
         out += (marks[: len(a)] @ marks[len(a) :].T).astype(np.int64)
     return out

@@ -37,7 +37,7 @@ GRAM = 100
 LETTERS = 2
 BIN_BYTES = 1 << 20
 SHARD_STRINGS = 200_000
-PIECE = 1 << 20
+PIECE = 1 << 18
 CROWDED = 10_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -259,6 +259,7 @@ def remove_repeats(documents: DataFrame, scratch: Scratch, length: int = 400, id
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([without(t, r, length) for t, r in zip(texts, ranges, strict=True)], columns=["kept", "n_removed", "n_spans"])
 
+    cut = cut.asNondeterministic()  # else a filter on its results cuts every text a second time
     return (
         docs.join(by_row, "_key", "left")
         .withColumn("_cut", cut("_data", "_ranges"))

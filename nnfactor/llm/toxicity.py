@@ -30,7 +30,7 @@ from nnfactor.llm.samples import balanced_sample
 
 BUCKETS = 1 << 15
 SIZES = (3, 4, 5)
-CACHED_WORDS = 150_000
+CACHED_WORDS = 75_000
 NEUTRAL = 500
 
 
