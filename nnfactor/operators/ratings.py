@@ -107,6 +107,15 @@ def prepare_cells(ratings: DataFrame, partitions: int | None = None) -> DataFram
     return cells
 
 
+def single_cells(ratings: DataFrame) -> DataFrame:
+    """Every rating row as a cell of its own, in the form of :func:`prepare_cells`.
+
+    Errors over input rows need no grouping by pair, which would shuffle the
+    whole table for a single evaluation.
+    """
+    return ratings.select("user", "item", "rating", F.lit(1).alias("n_rows"), (F.col("rating") * F.col("rating")).alias("sumsq"))
+
+
 def group_entries(ratings: DataFrame, key: str, other: str) -> DataFrame:
     """Nested view of the matrix: one row per ``key`` with all its ``(other, rating)`` entries.
 

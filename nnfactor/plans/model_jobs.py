@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nnfactor.operators import factors as FX
 from nnfactor.operators import metrics as MX
-from nnfactor.operators.ratings import prepare_cells
+from nnfactor.operators.ratings import prepare_cells, single_cells
 from nnfactor.plans.estimator import HALSModel, model_factors
 from nnfactor.sources import matrices as M
 from nnfactor.storage import Scratch
@@ -38,12 +38,17 @@ def _sides(w: DataFrame, h: DataFrame) -> DataFrame:
 
 
 def rated_model(spark: SparkSession, folder: str, model_id: str) -> tuple[DataFrame, DataFrame, DataFrame, int]:
-    """Prepared cells and a saved model restricted to exactly the rated ids (zeros where a row is missing)."""
-    cells = prepare_cells(_ratings(spark, folder))
+    """All ratings and a saved model restricted to exactly the rated ids (zeros where a row is missing).
+
+    Cross products add up the ratings of a pair themselves, so the rows stay
+    ungrouped. Both sides are written out once, as several jobs read them.
+    """
+    ratings = _ratings(spark, folder)
     w, h, rank = _model(spark, folder, model_id)
-    users = cells.select(F.col("user").alias("id")).distinct()
-    items = cells.select(F.col("item").alias("id")).distinct()
-    return cells, FX.start_from(users, w, rank), FX.start_from(items, h, rank), rank
+    users = ratings.select(F.col("user").alias("id")).distinct()
+    items = ratings.select(F.col("item").alias("id")).distinct()
+    rated = Scratch(spark, "rated")
+    return ratings, rated.materialize(FX.start_from(users, w, rank), "user"), rated.materialize(FX.start_from(items, h, rank), "item"), rank
 
 
 def attach_factors(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,23 +120,23 @@ def transform_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def residual_norm(spark: SparkSession, folder: str) -> DataFrame:
     """Norm of rating minus prediction over input rows for the final model; fails on a missing factor row."""
-    cells = prepare_cells(_ratings(spark, folder))
     w, h, _ = _model(spark, folder, FINAL)
-    return MX.relative_error_table(cells, w, h).select(F.col("residual_norm").alias("residual"))
+    return MX.relative_error_table(single_cells(_ratings(spark, folder)), w, h).select(F.col("residual_norm").alias("residual"))
 
 
 def relative_error(spark: SparkSession, folder: str) -> DataFrame:
     """Rating norm, residual norm and their ratio over input rows, for the final model."""
-    cells = prepare_cells(_ratings(spark, folder))
     w, h, _ = _model(spark, folder, FINAL)
-    return MX.relative_error_table(cells, w, h)
+    return MX.relative_error_table(single_cells(_ratings(spark, folder)), w, h)
 
 
 def full_matrix_error(spark: SparkSession, folder: str) -> DataFrame:
     """The training objective for the final model: error over every rated user × rated movie pair."""
-    cells = prepare_cells(_ratings(spark, folder))
+    ratings = _ratings(spark, folder)
     w, h, rank = _model(spark, folder, FINAL)
-    return MX.full_error_table(cells, w, h, rank, rated_only=True)
+    w = w.join(ratings.select(F.col("user").alias("id")).distinct(), "id", "left_semi")
+    h = h.join(ratings.select(F.col("item").alias("id")).distinct(), "id", "left_semi")
+    return MX.full_error_table(prepare_cells(ratings), w, h, rank, rated_only=False)
 
 
 def projected_gradient_norm(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,8 +21,8 @@ def executed(df) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    cells, w, h, rank = model_jobs.rated_model(spark, data_dir("sf0.001"), "hals-r10-snap")
-    return cells.cache(), w.cache(), h.cache(), rank
+    ratings, w, h, rank = model_jobs.rated_model(spark, data_dir("sf0.001"), "hals-r10-snap")
+    return prepare_cells(ratings).cache(), w.cache(), h.cache(), rank
 
 
 def test_half_step_is_hash_aggregated_and_broadcasts_the_fixed_side(model):
@@ -65,6 +65,13 @@ def test_model_jobs_have_no_pairwise_joins_or_sorted_aggregates(spark, name):
         assert op not in plan, op
 
 
+def test_row_errors_need_no_grouping_by_pair_and_gradients_read_the_ratings_twice(spark):
+    for job in (model_jobs.relative_error, model_jobs.residual_norm):
+        assert "keys=[user" not in executed(job(spark, data_dir("sf0.001")))
+    gradient = model_jobs.projected_gradient_norm(spark, data_dir("sf0.001"))
+    assert len([f for f in gradient._jdf.queryExecution().sparkPlan().toString().splitlines() if "FileScan" in f and "ratings.parquet" in f]) <= 2
+
+
 def test_lineage_stays_flat_over_many_rounds(spark, model):
     cells, _, _, _ = model
     res = train_hals(spark, cells, rank=2, max_iter=6, inner_iters=1, seed=3)
