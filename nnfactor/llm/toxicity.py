@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ BUCKETS = 1 << 15
 SIZES = (3, 4, 5)
 CACHED_WORDS = 75_000
 NEUTRAL = 500
+SCALE = 100.0  # shares are small; this keeps the mean vectors near one in size
 
 
 def subwords(word: bytes) -> list[int]:
@@ -59,7 +61,10 @@ def words(text: str | None) -> list[bytes]:
 
 
 def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each text as its n-gram shares: at most one entry for each bucket, however long the text."""
+    """Each text as its scaled n-gram shares: at most one entry for each bucket, however long the text.
+
+    Buckets and shares take two bytes each, as the driver holds the whole sample.
+    """
     memo = _Memo(subwords, 20_000)
     for batch in batches:
         out = []
@@ -69,7 +74,7 @@ def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             weights = np.repeat(1 + np.log(np.array(list(counts.values()), float)), [len(g) for g in grams])
             sums = np.bincount(np.array([g for of_word in grams for g in of_word], np.int64), weights, minlength=1)
             at = np.flatnonzero(sums)
-            out.append((int(label), at.astype(np.int32).tobytes(), (sums[at] / (weights.sum() + NEUTRAL)).astype(np.float32).tobytes()))
+            out.append((int(label), at.astype(np.uint16).tobytes(), (SCALE * sums[at] / (weights.sum() + NEUTRAL)).astype(np.float16).tobytes()))
         yield pd.DataFrame(out, columns=["label", "at", "share"])
 
 
@@ -104,12 +109,11 @@ class ToxicityModel:
 def train_embeddings(
     labels: np.ndarray, at: list[np.ndarray], share: list[np.ndarray], dim: int = 8, epochs: int = 12, rate: float = 0.02, decay: float = 0.01, batch: int = 64, seed: int = 3
 ) -> ToxicityModel:
-    """Train embedding table and softmax together on bags of n-grams (Adam, mini-batches)."""
+    """Train embedding table and softmax together on bags of scaled n-gram shares (Adam, mini-batches)."""
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.1, (BUCKETS, dim)).astype(np.float32)
     top = rng.normal(0, 0.5, (dim, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    scale = np.float32(100.0)  # shares are small; this keeps the mean vectors near one in size
     state = [(np.zeros_like(p), np.zeros_like(p)) for p in (table, top, bias)]
     step = 0
     for _ in range(epochs):
@@ -118,7 +122,7 @@ def train_embeddings(
             rows = order[start : start + batch]
             bags = np.zeros((len(rows), BUCKETS), np.float32)
             for i, r in enumerate(rows):
-                bags[i, at[r]] = share[r] * scale
+                bags[i, at[r]] = share[r]
             mean = bags @ table
             logits = mean @ top + bias
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -131,7 +135,7 @@ def train_embeddings(
                 v += 0.001 * (g * g - v)
                 p *= 1 - rate * decay
                 p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    return ToxicityModel((table @ (top[:, 1] - top[:, 0])) * scale, float(bias[1] - bias[0]))
+    return ToxicityModel((table @ (top[:, 1] - top[:, 0])) * np.float32(SCALE), float(bias[1] - bias[0]))
 
 
 def fit_toxicity(examples: DataFrame, per_class: int = 3000) -> ToxicityModel:
@@ -141,10 +145,13 @@ def fit_toxicity(examples: DataFrame, per_class: int = 3000) -> ToxicityModel:
     every text scores one half.
     """
     sample = balanced_sample(examples.where("label IN (0, 1)"), "label", "text", per_class)
-    bags = sample.mapInPandas(_bags, "label int, at binary, share binary").toPandas().sort_values(["label", "share"], ignore_index=True)
-    if bags["label"].nunique() < 2:
+    bags = sample.mapInPandas(_bags, "label int, at binary, share binary").toArrow().combine_chunks()
+    order = pc.sort_indices(bags, [("label", "ascending"), ("share", "ascending"), ("at", "ascending")]).to_pylist()
+    labels = bags["label"].to_numpy()[order].astype(np.int64)
+    if len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0)
-    return train_embeddings(bags["label"].to_numpy(np.int64), [np.frombuffer(x, np.int32) for x in bags["at"]], [np.frombuffer(x, np.float32) for x in bags["share"]])
+    at, share = ([np.frombuffer(column[i].as_buffer(), kind) for i in order] for column, kind in ((bags["at"], np.uint16), (bags["share"], np.float16)))
+    return train_embeddings(labels, at, share)
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, per_class: int = 3000) -> DataFrame:
