@@ -20,6 +20,7 @@ from nnfactor.storage import Scratch
 TOXIC = 0.7
 CAPACITY = 2048
 BATCH_ROWS = 2000
+PASSAGE_WORDS = 51
 
 
 def send_short_batches(spark: SparkSession) -> None:
@@ -44,9 +45,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur again anywhere; a document that is cut away whole goes."""
+    """Cut passages of over 50 words and strings of 400 bytes that occur again anywhere; a document that is cut away whole goes."""
     send_short_batches(spark)
-    cut = repeated_text.remove_repeats(docs, Scratch(spark, "repeats")).where("n_removed = 0 OR n_removed < n_bytes")
+    cut = repeated_text.remove_repeats(docs, Scratch(spark, "repeats"), words=PASSAGE_WORDS).where("n_removed = 0 OR n_removed < n_bytes")
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(repeated_text.readable("kept"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

@@ -1,4 +1,4 @@
-"""Remove every passage of a fixed number of bytes that occurs more than once.
+"""Remove every passage of a fixed number of bytes, or of words, that occurs more than once.
 
 A passage may start at any byte of any text, so a suffix array of the corpus
 would tell all repeats, but no machine holds it. Two steps keep the sorting
@@ -19,6 +19,9 @@ round reads the next letter of every shard's transform in the present merged
 order and deals the places out by letter, which sorts them by one letter
 more, without comparing suffixes again. The blocks that stay together after
 as many rounds as a passage has letters are the repeated intervals.
+
+Passages of a number of words have no fixed length in bytes. For them, a text
+is rewritten with a code of four bytes for each word, where they do.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from nnfactor.storage import Scratch
 
@@ -39,6 +42,7 @@ BIN_BYTES = 1 << 20
 SHARD_STRINGS = 200_000
 PIECE = 1 << 18
 CROWDED = 10_000
+CODE = 4
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,6 +54,8 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 _RISING = _powers(int(_BASE), PIECE + 4096)
 _FALLING = _powers(pow(int(_BASE), -1, 1 << 64), PIECE + 4096)
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+_LETTER = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -93,6 +99,36 @@ def anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return grams[at], starts, ends - starts, whole
 
 
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run without ASCII white space starts and ends."""
+    edges = np.diff(np.concatenate([[True], _SPACE[data], [True]]).astype(np.int8))
+    return np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+
+
+def word_codes(text: bytes) -> bytes:
+    """A hash of ``CODE`` bytes for each word, without the ASCII punctuation around it.
+
+    A passage thus also matches where a sentence or a quotation ends with it.
+    Words of punctuation alone count as they are.
+    """
+    data = np.frombuffer(text, np.uint8)
+    starts, ends = word_bounds(data)
+    if not len(starts):
+        return b""
+    letters = np.append(np.flatnonzero(_LETTER[data]), len(data))
+    low, high = np.searchsorted(letters, starts), np.searchsorted(letters, ends)
+    first, last = np.where(high > low, letters[low], starts), np.where(high > low, letters[high - 1] + 1, ends)
+    place = np.arange(starts[0], len(data)) - np.repeat(first, np.diff(np.append(starts, len(data))))
+    values = (data[starts[0] :].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) ^ np.uint64(0xA5A5)) * _RISING[place % len(_RISING)]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
+    return (_mixed(sums[last - starts[0]] - sums[first - starts[0]]) >> np.uint64(32)).astype(np.uint32).tobytes()
+
+
+@F.pandas_udf(BinaryType())
+def _coded(texts: pd.Series) -> pd.Series:
+    return texts.map(word_codes)
+
+
 def _runs(length: int):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -214,21 +250,11 @@ def _passages(length: int):
     return split
 
 
-def remove_repeats(documents: DataFrame, scratch: Scratch, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Drop every byte covered by a string of ``length`` bytes that also starts anywhere else.
+def repeated_passages(texts: DataFrame, scratch: Scratch, length: int) -> DataFrame:
+    """Ranges of places, ``row_key, start, stop``, where strings of ``length`` bytes start that occur again.
 
-    Texts are taken as UTF-8 and matches never cross them; a second start in
-    the same text counts. All matches are judged on the input. Returns
-    ``documents`` with ``n_bytes``, ``kept`` (the remaining bytes, which may
-    end within a character), ``n_removed`` and ``n_spans`` (removed runs).
-
-    Null and empty texts have nothing to remove. Repeated rows each lose
-    their long passages. Columns with the names of results are replaced.
-    ``length`` must be above 100.
+    ``texts`` has ``row_key`` and ``data``.
     """
-    data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    docs = documents.drop("n_bytes", "kept", "n_removed", "n_spans").withColumns({"_data": data, "_key": F.xxhash64(F.col(id_col), data)})
-    texts = docs.select(F.col("_key").alias("row_key"), F.col("_data").alias("data")).where(F.octet_length("data") >= length)
     runs = scratch.materialize(texts.mapInPandas(_runs(length), "row_key long, anchor long, start int, count int, run long"), "runs")
 
     # An anchor seen once rules its run out; if all its runs are equal, they are repeated as a whole.
@@ -252,12 +278,39 @@ def remove_repeats(documents: DataFrame, scratch: Scratch, length: int = 400, id
     common = passages.groupBy("passage").agg(F.count("*").alias("times")).where("times > 1").select("passage")
     single = passages.join(common, "passage").select("row_key", "start", (F.col("start") + 1).alias("stop"))
 
-    ranges = whole.select("row_key", "start", (F.col("start") + F.col("count")).alias("stop")).union(found).union(single).distinct()
-    by_row = ranges.groupBy("row_key").agg(F.collect_list(F.struct("start", "stop")).alias("_ranges")).withColumnRenamed("row_key", "_key")
+    return whole.select("row_key", "start", (F.col("start") + F.col("count")).alias("stop")).union(found).union(single).distinct()
+
+
+def remove_repeats(documents: DataFrame, scratch: Scratch, length: int = 400, id_col: str = "doc_id", text_col: str = "text", words: int = 0) -> DataFrame:
+    """Drop every byte covered by a string of ``length`` bytes that also starts anywhere else.
+
+    With ``words``, passages of so many words that occur again go as well,
+    however short; white space and the punctuation around words may differ.
+
+    Texts are taken as UTF-8 and matches never cross them; a second start in
+    the same text counts. All matches are judged on the input. Returns
+    ``documents`` with ``n_bytes``, ``kept`` (the remaining bytes, which may
+    end within a character), ``n_removed`` and ``n_spans`` (removed runs).
+
+    Null and empty texts have nothing to remove. Repeated rows each lose
+    their long passages. Columns with the names of results are replaced.
+    ``length`` must be above 100, and ``words`` above 25.
+    """
+    data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    docs = documents.drop("n_bytes", "kept", "n_removed", "n_spans").withColumns({"_data": data, "_key": F.xxhash64(F.col(id_col), data)})
+    texts = docs.select(F.col("_key").alias("row_key"), F.col("_data").alias("data")).where(F.octet_length("data") >= length)
+    ranges = repeated_passages(texts, scratch, length).withColumn("in_words", F.lit(False))
+    if words:
+        coded = docs.where(F.octet_length("_data") >= 2 * words - 1).select(F.col("_key").alias("row_key"), _coded("_data").alias("data"))
+        passages = Scratch(scratch.spark, "words", scratch.root)
+        found = scratch.materialize(repeated_passages(coded, passages, CODE * words), "passages")
+        passages.close()
+        ranges = ranges.union(found.withColumn("in_words", F.lit(True)))
+    by_row = ranges.groupBy("row_key").agg(F.collect_list(F.struct("start", "stop", "in_words")).alias("_ranges")).withColumnRenamed("row_key", "_key")
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([without(t, r, length) for t, r in zip(texts, ranges, strict=True)], columns=["kept", "n_removed", "n_spans"])
+        return pd.DataFrame([without(t, r, length, words) for t, r in zip(texts, ranges, strict=True)], columns=["kept", "n_removed", "n_spans"])
 
     cut = cut.asNondeterministic()  # else a filter on its results cuts every text a second time
     return (
@@ -268,14 +321,22 @@ def remove_repeats(documents: DataFrame, scratch: Scratch, length: int = 400, id
     )
 
 
-def without(text: bytes, ranges: list[dict] | None, length: int) -> tuple[bytes, int, int]:
+def without(text: bytes, ranges: list[dict] | None, length: int, words: int = 0) -> tuple[bytes, int, int]:
     """``text`` without the passages that start in ``ranges``, the bytes removed and the removed runs."""
     if ranges is None or not len(ranges):
         return text, 0, 0
     edges = np.zeros(len(text) + 1, np.int64)
+    starts, ends = word_bounds(np.frombuffer(text, np.uint8)) if words else ([], [])
     for r in ranges:
-        edges[r["start"]] += 1
-        edges[r["stop"] - 1 + length] -= 1
+        if not r["in_words"]:
+            edges[r["start"]] += 1
+            edges[r["stop"] - 1 + length] -= 1
+            continue
+        # Only matches from the first byte of a code are of whole words.
+        first, stop = -(-r["start"] // CODE), -(-r["stop"] // CODE)
+        if first < stop:
+            edges[starts[first]] += 1
+            edges[ends[stop - 2 + words]] -= 1
     gone = np.cumsum(edges[:-1]) > 0
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from nnfactor.llm import fingerprints, language_id, language_model, mixing, near_copies, packing, repeated_text, tokens, toxicity, url_rules, vector_search
 from nnfactor.storage import Scratch
 
@@ -244,6 +245,30 @@ def test_passages_of_crowded_anchors_are_found_too(documents, scratch, monkeypat
     assert removed() == usual
 
 
+def test_shared_passages_of_over_50_words_are_cut(spark):
+    shared, short = prose(20, 51), prose(21, 50)
+    assert len(" ".join(shared).encode()) < 400
+    rows = [prose(i, 80) for i in range(30, 35)]
+    made = [
+        " ".join([*rows[0], *shared, *rows[1]]),
+        " ".join(rows[2]) + '\n"' + "  ".join(shared) + '."',
+        " ".join([*rows[3], *short, "one"]),
+        " ".join([*short, "two", *rows[4]]),
+    ]
+    docs = spark.createDataFrame([(i, t, "xx", "a", len(t), 1.0, "k") for i, t in enumerate(made)], DOCUMENTS)
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert got[0].split() == rows[0] + rows[1] and got[1].split() == rows[2]
+    assert (got[2], got[3]) == (made[2], made[3])
+
+
+def test_word_codes_tell_words_apart():
+    words = [w.encode() for w in prose(22, 500)]
+    codes = np.frombuffer(repeated_text.word_codes(b" " + b"\n".join(words) + b"  -- (end), end. -- "), np.uint32)
+    assert len(codes) == len(words) + 4 and len(set(codes)) == len(set(words)) + 2
+    assert codes[-4] == codes[-1] and codes[-3] == codes[-2]
+    assert repeated_text.word_codes(b" \n") == repeated_text.word_codes(b"") == b""
+
+
 def test_merged_transforms_find_equal_strings(monkeypatch):
     monkeypatch.setattr(repeated_text, "SHARD_STRINGS", 7)
     strings = np.random.default_rng(5).integers(0, 5, (60, 2)).astype(np.uint64)
