@@ -33,7 +33,6 @@ from nnfactor.storage import Scratch
 
 CHUNK_WORDS = 300_000
 CHUNK_TOKENS = 4_000_000
-LONGEST_PIECE = 12
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -161,7 +160,7 @@ def learn_pieces(words: DataFrame, definition: str) -> Lattice:
     n_words = words.where("seen > 0").count() + 0.1
     pieces = {}
     for token in encoding.token_byte_values():
-        if len(token) <= LONGEST_PIECE and not token[:1].isspace():
+        if not token[:1].isspace():
             pieces[token] = counts.get(encoding.encode_single_token(token), 0) + 0.1
     total = math.log(sum(pieces.values()) + n_words)
     return Lattice({p: math.log(n) - total for p, n in pieces.items()}, math.log(n_words) - total)

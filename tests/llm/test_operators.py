@@ -126,6 +126,18 @@ def test_lattice_sums_over_all_segmentations():
     assert lattice.log_probability([b"c"])[0] == -math.inf
 
 
+def test_long_pieces_are_in_the_lattice(spark):
+    with open(TOKENIZER, encoding="utf-8") as file:
+        definition = file.read()
+    words = spark.createDataFrame([(b"communication", 3), (b"unseen", 0)], "word binary, seen long")
+    lattice = language_model.learn_pieces(words, definition)
+    pieces = [t for t in tokens.encoder(definition).token_byte_values() if not t[:1].isspace()]
+    assert sum(len(codes) for codes, _ in lattice.tables.values()) == len(pieces)
+    # One word, cut into one piece: that piece and the end each have 1.1 of all counts.
+    share = 1.1 / (0.1 * len(pieces) + 1 + 1.1)
+    assert lattice.log_probability([b"communication"])[0] >= 2 * math.log(share)
+
+
 def test_likelihoods_and_their_counts(documents, texts, scratch):
     rows = language_model.score_documents(documents, F.col("doc_id") % 5 == 0, TOKENIZER, scratch).collect()
     assert len(rows) == len(texts) and all(math.isfinite(r["score"]) and r["score"] < 0 for r in rows)
