@@ -54,11 +54,6 @@ def divide(features: Column, divisors: Sequence[float]) -> Column:
     return F.zip_with(features, literal_vector(divisors), lambda x, d: x / d)
 
 
-def component(features: Column, j: int) -> Column:
-    """Component ``j`` (0-based) of a vector column."""
-    return features.getItem(j)
-
-
 def gram_sums(features: Column, rank: int) -> list[Column]:
     """Aggregates ``sum(f[i] * f[j])`` for ``i <= j`` in row-major order."""
     return [

@@ -21,15 +21,18 @@ from pyspark.sql import types as T
 
 from nnfactor.functions.arrays import column_sums, divide, gram_sums, literal_vector, scale, sql_vector, unpack_gram
 from nnfactor.functions.random import random_features
-from nnfactor.operators.kernels import make_sweep_kernel
+from nnfactor.operators.kernels import FactorSums, make_sums_kernel, make_sweep_kernel
 
 # Bytes one factor row takes in a broadcast hash relation, beyond its values.
 _ROW_OVERHEAD = 64
 
 
-def factor_bytes(n_rows: int, rank: int) -> int:
-    """Estimated in-memory size of a factor table, for broadcast decisions."""
-    return int(n_rows) * (8 * int(rank) + _ROW_OVERHEAD)
+def factor_bytes(n_rows: int, rank: int, id_bytes: int | None = None) -> int:
+    """Estimated in-memory size of a factor table, for broadcast decisions.
+
+    ``id_bytes`` is what all ids take together; 8 bytes each by default.
+    """
+    return int(n_rows) * (8 * int(rank) + _ROW_OVERHEAD) + (8 * int(n_rows) if id_bytes is None else int(id_bytes))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -54,15 +57,18 @@ def factor_broadcast_limit(spark: SparkSession) -> int:
     return session if session < 0 else max(session, FACTOR_BROADCAST_BYTES)
 
 
-def maybe_broadcast(df: DataFrame, n_rows: int | None, rank: int, limit: int | None) -> DataFrame:
-    """Hint a broadcast only when the row count is known and the size fits the limit.
+def fits_broadcast(n_bytes: int | None, limit: int | None) -> bool:
+    """Whether a table of this size may be broadcast; never one of unknown size or with a negative limit."""
+    return n_bytes is not None and limit is not None and 0 <= n_bytes <= limit
+
+
+def maybe_broadcast(df: DataFrame, n_bytes: int | None, limit: int | None) -> DataFrame:
+    """Hint a broadcast only when the size is known and fits the limit.
 
-    Above the limit (or with no count) the join stays a shuffle join, which
-    adaptive execution can still split for skewed keys.
+    Otherwise the join stays a shuffle join, which adaptive execution can
+    still split for skewed keys.
     """
-    if n_rows is None or n_rows < 0 or limit is None or limit < 0:
-        return df
-    return F.broadcast(df) if factor_bytes(n_rows, rank) <= limit else df
+    return F.broadcast(df) if fits_broadcast(n_bytes, limit) else df
 
 
 def zeros(rank: int):
@@ -144,7 +150,7 @@ def cross_product(
     by: str,
     other: str,
     rank: int,
-    n_factor_rows: int | None = None,
+    factor_bytes: int | None = None,
     limit: int | None = None,
 ) -> DataFrame:
     """``C[id][j] = Σ rating · F[other id][j]`` per ``by`` id, as ``(id, c array<double>)``.
@@ -155,7 +161,7 @@ def cross_product(
     cells sends one partial row per task through the shuffle.
     """
     f = factors.selectExpr(f"id AS {other}", "features AS _f")
-    f = maybe_broadcast(f, n_factor_rows, rank, limit)
+    f = maybe_broadcast(f, factor_bytes, limit)
     joined = cells.select(by, other, "rating").join(f, other, "inner")
     sums = "array(" + ", ".join(f"sum(rating * _f[{j}])" for j in range(rank)) + ") AS c"
     return joined.groupBy(by).agg(F.expr(sums)).withColumnRenamed(by, "id")
@@ -168,7 +174,7 @@ def sweep_input(
     by: str,
     other: str,
     rank: int,
-    n_fixed_rows: int | None = None,
+    fixed_bytes: int | None = None,
     limit: int | None = None,
 ) -> DataFrame:
     """Rows ``(id, x, c)``: each updated row with its cross product, from one aggregation.
@@ -178,13 +184,14 @@ def sweep_input(
     keyed by id carries both, and map-side combining keeps a hot id to one
     partial row per task.
     """
-    f = fixed.selectExpr(f"id AS {other}", "features AS _f")
-    f = maybe_broadcast(f, n_fixed_rows, rank, limit)
+    parts = ["part"] if "part" in fixed.columns else []
+    f = fixed.selectExpr(f"id AS {other}", "features AS _f", *parts)
+    f = maybe_broadcast(f, fixed_bytes, limit)
     ks = range(rank)
     # every value column is a plain double, so the aggregation stays a hash
     # aggregate with map-side partials (an array-valued buffer would force a
     # sort-based aggregate)
-    contributions = cells.select(by, other, "rating").join(f, other, "inner").selectExpr(
+    contributions = cells.select(by, other, "rating", *parts).join(f, [other, *parts], "inner").selectExpr(
         f"{by} AS id", *[f"rating * _f[{j}] AS c{j}" for j in ks], *[f"CAST(NULL AS double) AS x{j}" for j in ks]
     )
     rows = x.selectExpr("id", *[f"CAST(NULL AS double) AS c{j}" for j in ks], *[f"features[{j}] AS x{j}" for j in ks])
@@ -200,6 +207,12 @@ def sweep_input(
     )
 
 
+def summed_schema(factors: DataFrame) -> T.StructType:
+    """Factor rows with the partial sums of :mod:`nnfactor.operators.kernels` among them."""
+    numbers = T.ArrayType(T.DoubleType(), True)
+    return T.StructType([T.StructField("id", factors.schema["id"].dataType), T.StructField("features", numbers), T.StructField("sums", numbers)])
+
+
 def half_step(
     cells: DataFrame,
     x: DataFrame,
@@ -208,30 +221,42 @@ def half_step(
     by: str,
     other: str,
     sweeps: int,
-    track_gradient: bool = False,
-    n_fixed_rows: int | None = None,
+    fixed_bytes: int | None = None,
     limit: int | None = None,
+    x_scale: np.ndarray | None = None,
+    fixed_scale: np.ndarray | None = None,
 ) -> DataFrame:
     """One HALS half-step: ``sweeps`` clamped coordinate sweeps on every row of ``x``.
 
     ``x`` is the updated side ``(id, features)``, ``fixed`` the other side
     and ``b`` its Gram matrix. The cross products come from
     :func:`sweep_input`; a row of ``x`` with no ratings sweeps against
-    zeros. The sweeps run in a vectorized Arrow kernel.
+    zeros. The sweeps run in a vectorized Arrow kernel, which also adds the
+    new rows up: the result is ``(id, features, sums)``, with ``sums`` for
+    :func:`total_sums`.
+
+    Where a side's true factors are its rows times a vector, ``x_scale`` and
+    ``fixed_scale`` name it. They stay out of the query, whose generated code
+    thus serves every half-step. ``b`` is that of the true factors.
     """
     rank = int(np.asarray(b).shape[0])
-    joined = sweep_input(cells, x, fixed, by, other, rank, n_fixed_rows, limit)
-    id_type = x.schema["id"].dataType
-    fields = [
-        T.StructField("id", id_type, True),
-        T.StructField("features", T.ArrayType(T.DoubleType(), True), True),
-    ]
-    if track_gradient:
-        fields += [
-            T.StructField("grad_before", T.DoubleType(), True),
-            T.StructField("grad_after", T.ArrayType(T.DoubleType(), True), True),
-        ]
-    return joined.mapInArrow(make_sweep_kernel(b, sweeps, track_gradient), T.StructType(fields))
+    joined = sweep_input(cells, x, fixed, by, other, rank, fixed_bytes, limit)
+    return joined.mapInArrow(make_sweep_kernel(b, sweeps, x_scale, fixed_scale), summed_schema(x))
+
+
+def with_sums(factors: DataFrame, rank: int) -> DataFrame:
+    """Factor rows in the form of :func:`half_step`'s result, unchanged."""
+    return factors.select("id", "features").mapInArrow(make_sums_kernel(rank), summed_schema(factors))
+
+
+def total_sums(table: DataFrame, rank: int) -> FactorSums:
+    """All partial sums of a table, added up on the executors by their place in ``sums``.
+
+    The driver gets one number for each place, however many tasks wrote the
+    table.
+    """
+    totals = table.selectExpr("posexplode(sums) AS (place, v)").groupBy("place").agg(F.sum("v")).collect()
+    return FactorSums.of([v for _, v in sorted(totals)], rank)
 
 
 def component_sums(factors: DataFrame, rank: int) -> np.ndarray:

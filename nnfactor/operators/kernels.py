@@ -13,6 +13,7 @@ workers by value, so executors need not have the package installed.
 from __future__ import annotations
 
 import sys
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -52,76 +53,76 @@ def sweep(x: np.ndarray, c: np.ndarray, b: np.ndarray, sweeps: int) -> np.ndarra
     return x
 
 
-def make_sweep_kernel(b, sweeps: int, track_gradient: bool = False):
+@dataclass
+class FactorSums:
+    """What a half-step needs to know of the fixed side, and where training stands."""
+
+    n: int
+    id_bytes: int
+    gram: np.ndarray
+    colsum: np.ndarray
+    #: Squared projected gradient: all of it before the sweeps, by component after them.
+    grad_before: float
+    grad_after: np.ndarray
+
+    @classmethod
+    def of(cls, values, rank: int) -> FactorSums:
+        """Read sums in the order of :func:`_sums_column`; no values at all mean an empty table."""
+        v = np.asarray(values, dtype=np.float64) if len(values) else np.zeros(3 + rank * rank + 2 * rank)
+        gram, colsum, before, after = np.split(v[2:], np.cumsum([rank * rank, rank, 1]))
+        return cls(int(v[0]), int(v[1]), gram.reshape(rank, rank), colsum, float(before[0]), after)
+
+
+def _sums_column(ids: pa.Array, x: np.ndarray, before: float = 0.0, after: np.ndarray | None = None) -> pa.Array:
+    """Nulls, and the sums over the whole batch in its last row.
+
+    They travel and are stored with the rows, so nobody reads a table again
+    for them: one vector of about ``rank²`` numbers for each Arrow batch.
+    """
+    n, rank = x.shape
+    after = np.zeros(rank) if after is None else after
+    values = np.concatenate([[n, ids.nbytes], (x.T @ x).ravel(), x.sum(axis=0), [before], after])
+    offsets = np.append(np.zeros(n, np.int32), np.int32(len(values)))
+    return pa.ListArray.from_arrays(pa.array(offsets, mask=np.arange(n + 1) < n - 1), pa.array(values))
+
+
+def make_sweep_kernel(b, sweeps: int, x_scale=None, fixed_scale=None):
     """Build the ``mapInArrow`` function for one half-step.
 
     Input batches carry ``id``, ``x`` (current row) and ``c`` (cross product
-    row). Output batches carry ``id`` and ``features``; with
-    ``track_gradient`` also ``grad_before`` (the masked gradient sum of the
-    input rows) and ``grad_after`` (per-component masked sums after the
-    sweeps), which let training watch convergence without extra passes.
+    row); the two scales turn stored rows into true ones. Output batches carry
+    ``id``, ``features`` and ``sums``.
     """
     b = np.asarray(b, dtype=np.float64)
     rank = b.shape[0]
 
+    def gradient(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+        g = x @ b - c
+        return np.where((g < 0) | (x > 0), g * g, 0.0).sum(axis=0)
+
     def kernel(batches):
         for batch in batches:
-            n = batch.num_rows
-            ids = batch.column(batch.schema.get_field_index("id"))
-            if n == 0:
-                x = np.zeros((0, rank))
-            else:
-                x = _matrix(batch.column(batch.schema.get_field_index("x")), rank)
-                c = _matrix(batch.column(batch.schema.get_field_index("c")), rank)
-            arrays = [ids]
-            names = ["id", "features"]
-            if track_gradient:
-                if n:
-                    before = (np.where((x @ b - c < 0) | (x > 0), (x @ b - c) ** 2, 0.0)).sum(axis=1)
-                else:
-                    before = np.zeros(0)
-            if n:
-                x = sweep(x, c, b, sweeps)
-            arrays.append(_list_column(x))
-            if track_gradient:
-                if n:
-                    g = x @ b - c
-                    after = np.where((g < 0) | (x > 0), g * g, 0.0)
-                else:
-                    after = np.zeros((0, rank))
-                arrays.append(pa.array(before, type=pa.float64()))
-                arrays.append(_list_column(after))
-                names += ["grad_before", "grad_after"]
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+            if batch.num_rows == 0:
+                continue
+            ids, x, c = batch.column("id"), _matrix(batch.column("x"), rank), _matrix(batch.column("c"), rank)
+            if x_scale is not None:
+                x *= x_scale
+            if fixed_scale is not None:
+                c *= fixed_scale
+            before = gradient(x, c).sum()
+            x = sweep(x, c, b, sweeps)
+            yield pa.RecordBatch.from_arrays([ids, _list_column(x), _sums_column(ids, x, before, gradient(x, c))], names=["id", "features", "sums"])
 
     return kernel
 
 
-def make_stats_kernel(rank: int, track_gradient: bool = False):
-    """Build a ``mapInArrow`` function giving one summary row per partition.
-
-    The row is ``v array<double>``: row count, the ``rank × rank`` Gram
-    matrix (row-major), the column sums and, with ``track_gradient``, the
-    sum of ``grad_before`` and the per-component sums of ``grad_after``. The
-    driver adds up one such row per partition.
-    """
-    width = 1 + rank * rank + rank + (1 + rank if track_gradient else 0)
+def make_sums_kernel(rank: int):
+    """Build the ``mapInArrow`` function that adds ``sums`` to rows ``(id, features)``."""
 
     def kernel(batches):
-        acc = np.zeros(width)
         for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            x = _matrix(batch.column(batch.schema.get_field_index("features")), rank)
-            acc[0] += n
-            acc[1 : 1 + rank * rank] += (x.T @ x).reshape(-1)
-            acc[1 + rank * rank : 1 + rank * rank + rank] += x.sum(axis=0)
-            if track_gradient:
-                base = 1 + rank * rank + rank
-                before = batch.column(batch.schema.get_field_index("grad_before")).to_numpy(zero_copy_only=False)
-                acc[base] += float(np.nansum(np.asarray(before, dtype=np.float64)))
-                acc[base + 1 :] += _matrix(batch.column(batch.schema.get_field_index("grad_after")), rank).sum(axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], type=pa.list_(pa.float64()))], names=["v"])
+            if batch.num_rows:
+                ids, x = batch.column("id"), _matrix(batch.column("features"), rank)
+                yield pa.RecordBatch.from_arrays([ids, _list_column(x), _sums_column(ids, x)], names=["id", "features", "sums"])
 
     return kernel

@@ -36,13 +36,10 @@ def predict(
     return out.select(*[pairs[c] for c in pairs.columns], score.alias(prediction_col))
 
 
-def _cell_terms(cells: DataFrame, user_factors: DataFrame, item_factors: DataFrame, n_users=None, n_items=None, rank=None, limit=None):
+def _cell_terms(cells: DataFrame, user_factors: DataFrame, item_factors: DataFrame, user_bytes=None, item_bytes=None, limit=None):
     """Cells joined to both factor tables, with the prediction ``_p`` (null when a row is missing)."""
-    w = user_factors.selectExpr("id AS user", "features AS _w")
-    h = item_factors.selectExpr("id AS item", "features AS _h")
-    if rank is not None:
-        w = maybe_broadcast(w, n_users, rank, limit)
-        h = maybe_broadcast(h, n_items, rank, limit)
+    w = maybe_broadcast(user_factors.selectExpr("id AS user", "features AS _w"), user_bytes, limit)
+    h = maybe_broadcast(item_factors.selectExpr("id AS item", "features AS _h"), item_bytes, limit)
     j = cells.join(w, "user", "left").join(h, "item", "left")
     return j.selectExpr("rating", "n_rows", "sumsq", "aggregate(zip_with(_w, _h, (a, b) -> a * b), 0D, (s, v) -> s + v) AS _p")
 
@@ -72,7 +69,8 @@ def error_sums(cells: DataFrame, user_factors: DataFrame, item_factors: DataFram
 
     ``cells`` carries ``(user, item, rating, n_rows, sumsq)`` as built by
     ``prepare_cells``. With ``fail_on_missing`` the result raises when a rated
-    id has no factor row.
+    id has no factor row. ``sizes`` may give ``user_bytes``, ``item_bytes``
+    and ``limit``, which allow broadcasts.
     """
     agg = _cell_terms(cells, user_factors, item_factors, **sizes).agg(F.expr(_ERROR_SUMS))
     if fail_on_missing:

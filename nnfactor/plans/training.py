@@ -3,20 +3,22 @@
 One round updates the item factors ``H`` with the user factors ``W`` fixed,
 rescales so every item component sums to one (``W`` takes the inverse
 scale), then updates ``W`` with ``H`` fixed and rescales so every user
-component sums to one. A half-step is two Spark jobs:
+component sums to one. A half-step joins the cells to the fixed side,
+aggregates the cross products per updated id with map-side combining, joins
+them to the updated side and runs the coordinate sweeps in an Arrow kernel.
+The result is written as Parquet under the checkpoint folder, which cuts the
+lineage and survives lost executors.
 
-1. join the cells to the (broadcast, when its checked size allows) fixed
-   side, aggregate the cross products per updated id with map-side
-   combining, join them to the updated side and run the coordinate sweeps
-   in an Arrow kernel; the result is written as Parquet under the
-   checkpoint folder, which cuts the lineage and survives lost executors;
-2. one aggregation over the new table giving its Gram matrix, column sums
-   and row count (``rank² + rank`` numbers to the driver).
+The kernel writes partial sums among the rows: the Gram matrix, column sums,
+size and gradient that the next half-step needs. The executors add them up,
+and one row of them reaches the driver.
+
+The cells themselves stay where they are cached. A fixed side that fits a
+broadcast, by its size as written, is sent to all executors; for a larger one
+see :mod:`nnfactor.operators.layouts`.
 
 Rescaling never rewrites a table. Each side keeps a scale vector and the
-logical factors are ``stored · scale``; the update is equivariant under
-positive diagonal scaling, so the scale folds into the next half-step's
-projection and the Gram matrices are rescaled on the driver.
+logical factors are ``stored · scale``; the kernel applies it.
 """
 
 from __future__ import annotations
@@ -33,12 +35,16 @@ from pyspark.sql import functions as F
 from nnfactor.functions.arrays import scale_sql
 from nnfactor.operators.factors import (
     factor_broadcast_limit,
+    factor_bytes,
     half_step,
     init_factors,
     safe_scale,
     start_from,
+    total_sums,
+    with_sums,
 )
-from nnfactor.operators.kernels import make_stats_kernel
+from nnfactor.operators.kernels import FactorSums
+from nnfactor.operators.layouts import CellLayouts
 from nnfactor.operators.metrics import projected_gradient_norm
 from nnfactor.storage import Scratch, list_names, path_exists, read_text, write_text_whole
 
@@ -47,37 +53,26 @@ USER, ITEM = "user", "item"
 
 @dataclass
 class SideState:
-    """One factor table: stored rows, the scale that makes them logical, and their summaries."""
+    """One factor table: stored rows, the scale that makes them logical, and their sums."""
 
     table: DataFrame
     path: str
     scale: np.ndarray
-    gram: np.ndarray
-    colsum: np.ndarray
-    n: int
-    grad_after: np.ndarray | None = None
+    sums: FactorSums
 
     def factors(self) -> DataFrame:
         """The logical factor table ``(id, features)``."""
         return self.table.select("id", F.expr(scale_sql("features", self.scale.tolist())).alias("features"))
 
     def logical_gram(self) -> np.ndarray:
-        return self.gram * np.outer(self.scale, self.scale)
+        return self.sums.gram * np.outer(self.scale, self.scale)
 
-    def logical_colsum(self) -> np.ndarray:
-        return self.colsum * self.scale
+    def n_bytes(self) -> int:
+        """The table's size in memory, ids included."""
+        return factor_bytes(self.sums.n, len(self.scale), self.sums.id_bytes)
 
     def rescaled(self, factor: np.ndarray) -> SideState:
-        return SideState(self.table, self.path, self.scale * factor, self.gram, self.colsum, self.n, self.grad_after)
-
-    def to_json(self) -> dict:
-        return {
-            "path": self.path,
-            "scale": self.scale.tolist(),
-            "gram": self.gram.tolist(),
-            "colsum": self.colsum.tolist(),
-            "n": self.n,
-        }
+        return SideState(self.table, self.path, self.scale * factor, self.sums)
 
 
 @dataclass
@@ -87,6 +82,8 @@ class TrainResult:
     user_factors: DataFrame
     item_factors: DataFrame
     rounds: int
+    user_bytes: int
+    item_bytes: int
     history: list[dict] = field(default_factory=list)
     scratch: Scratch | None = None
 
@@ -97,28 +94,10 @@ class TrainResult:
             self.scratch = None
 
 
-def _table_stats(table: DataFrame, rank: int, track_gradient: bool) -> dict:
-    """Row count, Gram matrix and column sums of a stored table, one summary row per partition."""
-    cols = ["features", "grad_before", "grad_after"] if track_gradient else ["features"]
-    parts = table.select(*cols).mapInArrow(make_stats_kernel(rank, track_gradient), "v array<double>").collect()
-    total = np.sum([np.array(r["v"]) for r in parts], axis=0) if parts else np.zeros(1 + rank * rank + rank + (1 + rank if track_gradient else 0))
-    out = {
-        "n": int(total[0]),
-        "gram": total[1 : 1 + rank * rank].reshape(rank, rank),
-        "colsum": total[1 + rank * rank : 1 + rank * rank + rank],
-    }
-    if track_gradient:
-        base = 1 + rank * rank + rank
-        out["grad_before"] = float(total[base])
-        out["grad_after"] = total[base + 1 :]
-    return out
-
-
 class HalsTrainer:
-    """Runs HALS rounds over prepared cells ``(user, item, rating, ...)``.
+    """Runs HALS rounds over prepared cells.
 
-    ``cells`` should be persisted by the caller; every half-step scans it
-    once. Intermediate tables go to ``scratch``; with ``snapshot_dir`` every
+    Every half-step scans the cells once. Intermediate tables go to ``scratch``; with ``snapshot_dir`` every
     round's factors and state are saved there instead, and a new run with
     the same folder continues from the last completely saved round.
     """
@@ -126,12 +105,11 @@ class HalsTrainer:
     def __init__(
         self,
         spark: SparkSession,
-        cells: DataFrame,
+        layouts: CellLayouts,
         rank: int,
         inner_iters: int,
         scratch: Scratch,
         snapshot_dir: str | None = None,
-        track_gradient: bool = False,
         limit: int | None = None,
         identity: dict | None = None,
     ):
@@ -140,12 +118,11 @@ class HalsTrainer:
         if inner_iters < 1:
             raise ValueError(f"inner sweeps must be at least 1, got {inner_iters}")
         self.spark = spark
-        self.cells = cells.select("user", "item", "rating")
+        self.layouts = layouts
         self.rank = rank
         self.inner = inner_iters
         self.scratch = scratch
         self.snapshot_dir = snapshot_dir.rstrip("/") if snapshot_dir else None
-        self.track = track_gradient
         self.limit = factor_broadcast_limit(spark) if limit is None else limit
         self.identity = identity or {}
         self.start_gradient: float | None = None
@@ -160,11 +137,14 @@ class HalsTrainer:
             return f"{self.snapshot_dir}/round-{round_no:05d}/{side}"
         return self.scratch.path(f"{side}-{self._step:05d}")
 
-    def _write(self, df: DataFrame, path: str) -> DataFrame:
+    def _store(self, df: DataFrame, side: str, round_no: int) -> SideState:
+        """Write a factor table with its partial sums and total them."""
+        path = self._location(side, round_no)
         df.write.mode("overwrite").parquet(path)
         if not self.snapshot_dir:
             self.scratch._made.append(path)
-        return self.spark.read.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        return SideState(table, path, np.ones(self.rank), total_sums(table, self.rank))
 
     def _drop(self, state: SideState | None) -> None:
         if state is not None and not self.snapshot_dir:
@@ -173,7 +153,8 @@ class HalsTrainer:
     def _commit(self, round_no: int, w: SideState, h: SideState) -> None:
         if not self.snapshot_dir:
             return
-        state = {"round": round_no, "identity": self.identity, "start_gradient": self.start_gradient, USER: w.to_json(), ITEM: h.to_json()}
+        sides = {name: {"path": side.path, "scale": side.scale.tolist()} for name, side in ((USER, w), (ITEM, h))}
+        state = {"round": round_no, "identity": self.identity, "start_gradient": self.start_gradient, **sides}
         write_text_whole(self.spark, f"{self.snapshot_dir}/round-{round_no:05d}/_state.json", json.dumps(state))
         self._made_rounds.append(round_no)
         # older rounds this run saved are superseded; earlier runs' files are left alone
@@ -208,49 +189,26 @@ class HalsTrainer:
         self.start_gradient = state["start_gradient"]
 
         def side(d: dict) -> SideState:
-            return SideState(
-                self.spark.read.parquet(d["path"]),
-                d["path"],
-                np.array(d["scale"]),
-                np.array(d["gram"]),
-                np.array(d["colsum"]),
-                int(d["n"]),
-            )
+            table = self.spark.read.parquet(d["path"])
+            return SideState(table, d["path"], np.array(d["scale"]), total_sums(table, self.rank))
 
         return r, side(state[USER]), side(state[ITEM])
 
     # ---- steps ---------------------------------------------------------------------------
 
     def materialize_start(self, w0: DataFrame, h0: DataFrame, round_no: int) -> tuple[SideState, SideState]:
-        """Write the starting factors and summarize the user side.
-
-        The item side is updated first, so its starting summaries are never
-        read; they are left as zeros and it gets real ones after its update.
-        """
-        states = []
-        for side, df in ((USER, w0), (ITEM, h0)):
-            path = self._location(side, round_no)
-            table = self._write(df.select("id", "features"), path)
-            if side == USER:
-                st = _table_stats(table, self.rank, False)
-                states.append(SideState(table, path, np.ones(self.rank), st["gram"], st["colsum"], st["n"]))
-            else:
-                zero = np.zeros(self.rank)
-                states.append(SideState(table, path, np.ones(self.rank), np.zeros((self.rank, self.rank)), zero, -1))
-        w, h = states
+        """Write the starting factors of both sides."""
+        w, h = (self._store(with_sums(df, self.rank), side, round_no) for side, df in ((USER, w0), (ITEM, h0)))
         self._commit(round_no, w, h)
         return w, h
 
-    def _half_step(self, x: SideState, fixed: SideState, by: str, other: str, round_no: int) -> tuple[SideState, float | None]:
+    def _half_step(self, x: SideState, fixed: SideState, by: str, other: str, round_no: int) -> SideState:
+        cells, rows = self.layouts.for_half_step(fixed.table.select("id", "features"), by, other, fixed.n_bytes(), x.n_bytes(), self.limit)
         out = half_step(
-            self.cells, x.factors(), fixed.factors(), fixed.logical_gram(), by, other, self.inner,
-            track_gradient=self.track, n_fixed_rows=fixed.n, limit=self.limit,
+            cells, x.table, rows, fixed.logical_gram(), by, other, self.inner,
+            fixed_bytes=fixed.n_bytes(), limit=self.limit, x_scale=x.scale, fixed_scale=fixed.scale,
         )
-        path = self._location(by, round_no)
-        table = self._write(out, path)
-        st = _table_stats(table, self.rank, self.track)
-        new = SideState(table, path, np.ones(self.rank), st["gram"], st["colsum"], st["n"], st.get("grad_after"))
-        return new, st.get("grad_before")
+        return self._store(out, by, round_no)
 
     def run(
         self,
@@ -258,13 +216,13 @@ class HalsTrainer:
         h: SideState,
         start_round: int,
         max_iter: int,
-        on_round: Callable[[int, DataFrame, DataFrame], None] | None = None,
+        on_round: Callable[[int, SideState, SideState], None] | None = None,
         stop_ratio: float | None = None,
         start_gradient: float | None = None,
     ) -> tuple[SideState, SideState, int, list[dict]]:
         """Run rounds ``start_round + 1 .. max_iter``; returns the final states and round count.
 
-        With ``stop_ratio`` (gradient tracking on) training stops after the
+        With ``stop_ratio`` training stops after the
         first round whose projected gradient norm ``sqrt(pW² + pH²)`` is at
         most ``stop_ratio`` times the norm at the start.
         """
@@ -275,9 +233,9 @@ class HalsTrainer:
         while r < max_iter:
             r += 1
             # item half-step: H from W
-            new_h, before = self._half_step(h, w, by=ITEM, other=USER, round_no=r)
-            if self.track and w_grad_sq is not None:
-                p_prev = math.sqrt(w_grad_sq + before)
+            new_h = self._half_step(h, w, by=ITEM, other=USER, round_no=r)
+            if w_grad_sq is not None:
+                p_prev = math.sqrt(w_grad_sq + new_h.sums.grad_before)
                 history.append({"round": r - 1, "gradient": p_prev})
                 if p_start is None:
                     p_start = self.start_gradient = p_prev
@@ -286,21 +244,21 @@ class HalsTrainer:
                     self._drop(new_h)
                     return w, h, r - 1, history
             self._drop(h)
-            s = np.array(safe_scale(new_h.colsum))
+            s = np.array(safe_scale(new_h.sums.colsum))
             h = new_h.rescaled(1.0 / s)
             w = w.rescaled(s)
             # user half-step: W from H
-            new_w, _ = self._half_step(w, h, by=USER, other=ITEM, round_no=r)
+            new_w = self._half_step(w, h, by=USER, other=ITEM, round_no=r)
             self._drop(w)
-            s2 = np.array(safe_scale(new_w.colsum))
+            s2 = np.array(safe_scale(new_w.sums.colsum))
             w = new_w.rescaled(1.0 / s2)
             h = h.rescaled(s2)
-            if self.track:
+            if w_grad_sq is not None:
                 # the user gradient after the sweeps, carried through the rescaling
-                w_grad_sq = float(np.sum(new_w.grad_after * s2 * s2))
+                w_grad_sq = float(np.sum(new_w.sums.grad_after * s2 * s2))
             self._commit(r, w, h)
             if on_round is not None:
-                on_round(r, w.factors(), h.factors())
+                on_round(r, w, h)
         return w, h, r, history
 
 
@@ -338,7 +296,7 @@ def start_tables(
 
 def train_hals(
     spark: SparkSession,
-    cells: DataFrame,
+    cells: DataFrame | CellLayouts,
     rank: int = 10,
     max_iter: int = 10,
     inner_iters: int = 10,
@@ -346,7 +304,7 @@ def train_hals(
     start: tuple[DataFrame, DataFrame] | None = None,
     start_round: int = 0,
     snapshot_dir: str | None = None,
-    on_round: Callable[[int, DataFrame, DataFrame], None] | None = None,
+    on_round: Callable[[int, SideState, SideState], None] | None = None,
     stop_ratio: float | None = None,
     scratch_root: str | None = None,
     limit: int | None = None,
@@ -355,33 +313,38 @@ def train_hals(
 
     ``cells`` holds ``(user, item, rating)`` with repeated pairs already
     summed (see :func:`nnfactor.operators.ratings.prepare_cells`); persist it
-    first. Without ``start`` the factors start at ``max(0, z)`` from hashed
+    first. Runs that share one matrix may share its :class:`CellLayouts`. Without ``start`` the factors start at ``max(0, z)`` from hashed
     normal draws keyed by ``seed``. ``start_round`` numbers the rounds a
     saved start already has behind it, so ``max_iter - start_round`` rounds
     run. With ``snapshot_dir`` each round is saved and a repeated call
     resumes from the last complete round; a snapshot of another input, start,
     seed, rank or number of sweeps is refused. ``on_round(r, W, H)`` sees the
-    factors after each round; ``stop_ratio`` stops at the first round whose
+    state of both sides after each round; ``stop_ratio`` stops at the first round whose
     projected gradient norm fell to that fraction of the start's.
     """
     if max_iter < 0:
         raise ValueError(f"maxIter must be non-negative, got {max_iter}")
     scratch = Scratch(spark, "hals", scratch_root)
+    layouts = cells if isinstance(cells, CellLayouts) else CellLayouts(cells)
     trainer = HalsTrainer(
-        spark, cells, rank, inner_iters, scratch, snapshot_dir=snapshot_dir, track_gradient=stop_ratio is not None, limit=limit,
-        identity=run_identity(cells, rank, inner_iters, seed, start, start_round) if snapshot_dir else None,
+        spark, layouts, rank, inner_iters, scratch, snapshot_dir=snapshot_dir, limit=limit,
+        identity=run_identity(layouts.cells, rank, inner_iters, seed, start, start_round) if snapshot_dir else None,
     )
-    resumed = trainer.last_snapshot(max_iter)
-    if resumed is not None:
-        r0, w, h = resumed
-    else:
-        w0, h0 = start_tables(cells, rank, seed, start)
-        w, h = trainer.materialize_start(w0, h0, start_round)
-        r0 = start_round
-    start_gradient = None
-    if stop_ratio is not None:
-        start_gradient = projected_gradient_norm(trainer.cells, w.factors(), h.factors(), by=USER, other=ITEM, rank=rank).first()["value"]
-    if on_round is not None:
-        on_round(r0, w.factors(), h.factors())
-    w, h, rounds, history = trainer.run(w, h, r0, max_iter, on_round=on_round, stop_ratio=stop_ratio, start_gradient=start_gradient)
-    return TrainResult(w.factors(), h.factors(), rounds, history, scratch)
+    try:
+        resumed = trainer.last_snapshot(max_iter)
+        if resumed is not None:
+            r0, w, h = resumed
+        else:
+            w0, h0 = start_tables(layouts.cells, rank, seed, start)
+            w, h = trainer.materialize_start(w0, h0, start_round)
+            r0 = start_round
+        start_gradient = None
+        if stop_ratio is not None:
+            start_gradient = projected_gradient_norm(layouts.cells, w.factors(), h.factors(), by=USER, other=ITEM, rank=rank).first()["value"]
+        if on_round is not None:
+            on_round(r0, w, h)
+        w, h, rounds, history = trainer.run(w, h, r0, max_iter, on_round=on_round, stop_ratio=stop_ratio, start_gradient=start_gradient)
+    finally:
+        if layouts is not cells:
+            layouts.release()
+    return TrainResult(w.factors(), h.factors(), rounds, w.n_bytes(), h.n_bytes(), history, scratch)

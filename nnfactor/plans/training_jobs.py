@@ -7,7 +7,10 @@ saved row starts at zeros and saved rows of unrated ids are ignored.
 from __future__ import annotations
 
 import hashlib
+import json
+import math
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -21,9 +24,9 @@ from nnfactor.operators.ratings import prepare_cells
 from nnfactor.plans.als import als_factors, fit_als
 from nnfactor.plans.estimator import HALS, model_factors
 from nnfactor.plans.model_jobs import SNAPSHOT, rated_model
-from nnfactor.plans.training import train_hals
+from nnfactor.plans.training import SideState, run_identity, train_hals
 from nnfactor.sources import matrices as M
-from nnfactor.storage import Scratch, checkpoint_root
+from nnfactor.storage import Scratch, checkpoint_root, list_names, path_exists, write_text_whole
 
 START = "hals-r4-init"
 
@@ -70,11 +73,13 @@ def hals_train_from_start(spark: SparkSession, folder: str, rounds: int = 5, swe
     return _sides(result.user_factors, result.item_factors)
 
 
-def _resume_folder(spark: SparkSession, cells: DataFrame, start: tuple[DataFrame, DataFrame], numbers: tuple[int, ...]) -> str:
-    """The folder that a repeated call of the same run finds again."""
-    sides = [s.agg(F.sum(F.xxhash64("id", "features").cast("decimal(38,0)"))).first()[0] for s in start]
-    name = hashlib.sha256(repr((cells.count(), sides, numbers)).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/nnfactor-resume/{name}"
+def _stopped_run(spark: SparkSession, identity: dict) -> str:
+    """The snapshot folder of this very run where it was stopped, else a new one."""
+    root = f"{checkpoint_root(spark)}/nnfactor-resume/{hashlib.sha256(json.dumps(identity, sort_keys=True).encode()).hexdigest()[:24]}"
+    begun = len(list_names(spark, root))
+    if begun and not path_exists(spark, f"{root}/run-{begun}/_finished"):
+        return f"{root}/run-{begun}"
+    return f"{root}/run-{begun + 1}"
 
 
 def hals_resume(spark: SparkSession, folder: str, target_rounds: int = 10, sweeps: int = 10, snapshot_dir: str | None = None) -> DataFrame:
@@ -82,14 +87,20 @@ def hals_resume(spark: SparkSession, folder: str, target_rounds: int = 10, sweep
 
     The snapshot has ``rounds_done`` rounds behind it; the remaining rounds
     up to ``target_rounds`` run with a snapshot folder, so a stop at any
-    point resumes from the last completely saved round.
+    point resumes from the last completely saved round. Without
+    ``snapshot_dir`` the folder is found by the ratings, the start and the
+    parameters: other ratings begin another run, and so does a call after a
+    finished one.
     """
     start, rank, done = _saved_start(spark, folder, SNAPSHOT)
     cells = _cells(spark, folder)
-    snapshots = snapshot_dir or _resume_folder(spark, cells, start, (done, target_rounds, sweeps))
+    identity = run_identity(cells, rank, sweeps, 0, start, done) | {"target": target_rounds}
+    snapshots = snapshot_dir or _stopped_run(spark, identity)
     result = train_hals(
         spark, cells, rank=rank, max_iter=target_rounds, inner_iters=sweeps, start=start, start_round=done, snapshot_dir=snapshots
     )
+    if not snapshot_dir:
+        write_text_whole(spark, f"{snapshots}/_finished", "")
     cells.unpersist()
     return _sides(result.user_factors, result.item_factors)
 
@@ -109,10 +120,12 @@ def error_per_round(spark: SparkSession, folder: str, rounds: int = 8, sweeps: i
     cells = _cells(spark, folder)
     trace: list[tuple] = []
 
-    def record(r: int, w: DataFrame, h: DataFrame) -> None:
-        rel = MX.relative_error(cells, w, h)
-        full = MX.full_error_table(cells, w, h, rank, rated_only=False).first()["full_error"]
-        trace.append((int(r), rel, full))
+    def record(r: int, w: SideState, h: SideState) -> None:
+        sizes = {"user_bytes": w.n_bytes(), "item_bytes": h.n_bytes(), "limit": FX.factor_broadcast_limit(spark)}
+        s = MX.error_sums(cells, w.factors(), h.factors(), **sizes).first()
+        rel = math.sqrt(s["row_residual_sq"] / s["norm_sq"]) if s["norm_sq"] > 0 else None
+        of_all = float(np.sum(w.logical_gram() * h.logical_gram()))
+        trace.append((int(r), rel, math.sqrt(max(0.0, s["cell_residual_sq"] + of_all - s["cell_pred_sq"]))))
 
     result = train_hals(spark, cells, rank=rank, max_iter=rounds, inner_iters=sweeps, start=start, on_round=record)
     result.release()
