@@ -23,18 +23,20 @@ def explicit_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def implicit_ratings(events: DataFrame) -> DataFrame:
-    """One row per distinct event: ``(event_id, user, item, rating 1.0)``.
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Each distinct event once: ``(event_id, user, item, event_time)``.
 
-    A redelivered event (same ``event_id``) counts once; the payload of
-    the earliest delivery is kept. ``min_by`` keeps fixed-width buffers, so
-    this is a hash aggregate with map-side partials. Quantity and channel do
-    not matter.
+    Of a redelivered event (same ``event_id``) the payload of the earliest
+    delivery is kept. ``min_by`` keeps fixed-width buffers, so this is a hash
+    aggregate with map-side partials.
     """
-    return events.groupBy("event_id").agg(
-        F.expr("min_by(customer_id, arrived_at) AS user"),
-        F.expr("min_by(product_id, arrived_at) AS item"),
-    ).selectExpr("event_id", "user", "item", "1.0D AS rating")
+    columns = {"user": "customer_id", "item": "product_id", "event_time": "event_time"}
+    return events.groupBy("event_id").agg(*[F.expr(f"min_by({c}, arrived_at) AS {name}") for name, c in columns.items()])
+
+
+def implicit_ratings(events: DataFrame) -> DataFrame:
+    """One row per distinct event: ``(event_id, user, item, rating 1.0)``; quantity and channel do not matter."""
+    return first_deliveries(events).selectExpr("event_id", "user", "item", "1.0D AS rating")
 
 
 def purchase_matrix(events: DataFrame) -> DataFrame:

@@ -154,20 +154,21 @@ def purchase_stream(
     events_folder: str,
     output: str,
     checkpoint: str,
-    max_lateness: str = "41 days",
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the customers × products count matrix as events arrive.
 
-    Redelivered events (same ``event_id``, same event time) are dropped by
-    streaming deduplication; its state is kept until the watermark, which
-    trails the latest event time by ``max_lateness`` (longer than the
-    lateness events may have), passes the event. Each micro-batch adds its
-    new events' counts per pair to ``{output}/batch=<id>``.
+    Of a redelivered event (same ``event_id``) the first delivery counts,
+    however late another comes and whatever time it names. Spark's state
+    store remembers every event id for that and never forgets one; each
+    micro-batch looks up its own ids only. With more ids than fit the
+    executors' memory, let ``spark.sql.streaming.stateStore.providerClass``
+    name the RocksDB provider. Each micro-batch adds its new events' counts
+    per pair to ``{output}/batch=<id>``.
     """
     events = _source(spark, events_folder, EVENTS_SCHEMA, files_per_batch)
-    unique = events.withWatermark("event_time", max_lateness).dropDuplicates(["event_id", "event_time"])
+    unique = events.dropDuplicates(["event_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(F.col("customer_id").alias("user"), F.col("product_id").alias("item")).agg(
