@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nnfactor.llm import fingerprints, language_id, language_model, mixing, near_copies, packing, repeated_text, tokens, toxicity, url_rules, vector_search
+from nnfactor.llm import fingerprints, language_id, language_model, mixing, near_copies, packing, repeated_text, tokens, toxicity, url_rules, vector_search, web_archives
 from nnfactor.llm.samples import held_out
 from nnfactor.storage import Scratch
 
@@ -101,3 +101,19 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host, path, fitting rule and verdict."""
     pages = _table(spark, folder, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, spark.sql(URL_RULES)).select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Every page as read back from the archives that it was written to, and which page holds its payload.
+
+    Without ``path`` the archives go to a new folder of the checkpoint folder.
+    """
+    path = path or Scratch(spark, "archives").path("pages")
+    web_archives.write_archives(_table(spark, folder, "pages").select("page_id", "url", "html"), path)
+    records = web_archives.read_archives(spark, path, with_payload=False)
+    sound = F.when(F.col("problem").isNotNull(), F.raise_error(F.concat_ws(": ", "archive", "record_id", "problem"))).otherwise(F.col("record_id"))
+
+    def number(uri):
+        return F.nullif(F.substring(uri, len(web_archives.RECORD_URI) + 1, 30), F.lit("")).cast("long")
+
+    return records.select(number(sound).alias("page_id"), "payload_bytes", "payload_digest", F.col("warc_type").alias("record_type"), number(F.col("refers_to")).alias("refers_to"))
