@@ -15,7 +15,6 @@ product of presence matrix and weights.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +28,6 @@ from nnfactor.llm.samples import balanced_sample
 WIDTH = 1 << 14
 UNKNOWN = "und"
 ROWS = 256
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def presence(texts: list[str | None]) -> np.ndarray:
@@ -60,7 +58,7 @@ class LanguageModel:
             values = presence(part) @ self.weights if self.languages else np.zeros((len(part), 1))
             best = values.argmax(axis=1)
             for i, text in enumerate(part):
-                known = bool(self.languages) and text is not None and _LETTER.search(text) is not None
+                known = bool(self.languages) and text is not None and any(map(str.isalpha, text))
                 names.append(self.languages[best[i]] if known else UNKNOWN)
                 scores[start + i] = min(1.0, max(0.0, float(values[i, best[i]]))) if known else 0.0
         return names, scores

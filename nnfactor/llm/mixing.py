@@ -141,5 +141,6 @@ def mixed_documents(documents: DataFrame, scratch: Scratch, seed: int = 17) -> D
     """The mix itself: every document as often as :func:`mix_sources` takes it, with its own columns."""
     bucket = hash_bucket("doc_id", "text", seed)
     sized = scratch.materialize(documents.select("source", word_count(F.col("text")).alias("size"), bucket.alias("bucket")), "sized")
-    repeated = with_repeats(documents, mixing_plan(sized, scratch), bucket)
-    return repeated.where("repeats > 0").withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(documents.columns)
+    rows = documents.select("source", bucket.alias("bucket"), F.struct("*").alias("row"))  # its columns may have any names
+    repeated = with_repeats(rows, mixing_plan(sized, scratch), F.col("bucket"))
+    return repeated.where("repeats > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*")

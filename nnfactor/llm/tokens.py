@@ -10,6 +10,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: How byte-level BPE tokenizers of this format split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,6 +48,12 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
 
+    def ids_of(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its regular expressions give up on runs of about a million white-space characters
+            return np.array(Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids)
+
     def frame(rows: list[tuple]) -> pd.DataFrame:
         return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
 
@@ -55,7 +62,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
         for batch in batches:
             out, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encoding.encode_to_numpy(text, allowed_special="all").astype("<u4"), np.uint32(end_id)).astype("<u4")
+                ids = np.append(ids_of(text, encoding).astype("<u4"), np.uint32(end_id)).astype("<u4")
                 start = 0
                 for piece, stop in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
                     out.append((None if pd.isna(doc_id) else int(doc_id), piece, start, stop - start, ids[start:stop].tobytes()))

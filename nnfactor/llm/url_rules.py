@@ -65,9 +65,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         .where(F.expr("rlike(concat(host, path), pattern)"))
         .groupBy("host", "path")
         .agg(F.max(F.struct(F.length("rule").alias("length"), "rule", "action")).alias("best"))
+        .select("host", "path", "best.rule", F.col("best.action").alias("verdict"))
     )
-    return (
-        judged.join(fitting, ["host", "path"], "left")
-        .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.action", F.lit(default))})
-        .drop("best")
-    )
+    return judged.join(fitting, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))
