@@ -173,8 +173,11 @@ def train_dictionary(pages: DataFrame, html_col: str = "html", sample: int = 500
     The pages are those with the smallest hashes, so reruns agree. Of each
     the first 20,000 characters serve as example.
     """
-    examples = pages.where(F.length(html_col) > 0).select(F.substring(html_col, 1, 20_000).alias("example"), F.xxhash64(html_col).alias("h"))
-    texts = [r["example"].encode("utf-8", "surrogatepass") for r in examples.orderBy("h").limit(sample).select("example").collect()]
+    hashed = pages.where(F.length(html_col) > 0).select(F.substring(html_col, 1, 20_000).alias("example"), F.xxhash64(html_col).alias("h"))
+    # Tasks pass on hashes first, so that no more than the sample itself reaches the driver.
+    least = [r["h"] for r in hashed.select("h").distinct().orderBy("h").limit(sample).collect()]
+    chosen = hashed.where(F.col("h") <= (least[-1] if least else 0)).groupBy("h").agg(F.min("example").alias("example"))
+    texts = [r["example"].encode("utf-8", "surrogatepass") for r in sorted(chosen.collect())]
     try:
         return zstandard.train_dictionary(size, texts).as_bytes()
     except zstandard.ZstdError:
