@@ -128,7 +128,9 @@ def near_words(words: DataFrame, scratch: Scratch) -> DataFrame:
     met = met.withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)"))).withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
     met = scratch.materialize(met.select("word", "n", *keys, "tile", "low", "high"), "halves")
     bins = met.count() // BIN_ROWS + 1
-    return met.groupBy(F.pmod(F.xxhash64(*keys, "low", "high"), F.lit(bins))).applyInPandas(_compare, "word string, near string, near_n long")
+    # Comparing takes far longer than reading, so bins are dealt out by number and not joined again by size.
+    dealt = met.withColumn("bin", F.pmod(F.xxhash64(*keys, "low", "high"), F.lit(bins))).repartition(bins // 2 + 1, "bin")
+    return dealt.groupBy("bin").applyInPandas(_compare, "word string, near string, near_n long")
 
 
 def follow_forms(forms: DataFrame, scratch: Scratch) -> DataFrame:
