@@ -47,9 +47,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of over 50 words and strings of 400 bytes that occur again anywhere; a document that is cut away whole goes."""
     send_short_batches(spark)
-    cut = repeated_text.remove_repeats(docs, Scratch(spark, "repeats"), words=PASSAGE_WORDS).where("n_removed = 0 OR n_removed < n_bytes")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))  # its columns may have any names
+    cut = repeated_text.remove_repeats(rows, Scratch(spark, "repeats"), words=PASSAGE_WORDS).where("n_removed = 0 OR n_removed < n_bytes")
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(repeated_text.readable("kept"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    changed = cut.withColumn("text", text).select("row", "text", F.length("text").cast("long").alias("n_chars"))
+    return changed.select([c if c in ("text", "n_chars") else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
