@@ -26,6 +26,7 @@ is rewritten with a code of four bytes for each word, where they do.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -229,7 +230,7 @@ def _slices(length: int):
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = [
-                (row_key, r["anchor"], r["start"], r["count"], r["seen"] > CROWDED, text[r["start"] : r["start"] + r["count"] - 1 + length])
+                (row_key, r["anchor"], r["start"], r["count"], r["crowded"], text[r["start"] : r["start"] + r["count"] - 1 + length])
                 for row_key, text, runs in zip(batch["row_key"], batch["data"], batch["runs"], strict=True)
                 for r in runs
             ]
@@ -238,6 +239,36 @@ def _slices(length: int):
     return take
 
 
+def run_cells(data: bytes, anchor: int, count: int, length: int) -> tuple[np.ndarray, ...]:
+    """A run cut where the anchor's place in the passage is a multiple of a fixed width.
+
+    Gives the cells in the form of :func:`anchor_runs`. Their anchors are the
+    bytes that all passages of a cell have in common, nearly whole passages.
+    Equal passages have their anchor in the same place, so they are in equal
+    cells of their runs.
+    """
+    width = math.isqrt(length - GRAM) + 1
+    sums = prefix_sums(np.frombuffer(data, np.uint8))
+    at = int(np.argmax(block_hashes(sums, GRAM).view(np.int64) == anchor))
+    cells = (at - np.arange(count)) // width
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    ends, cells = np.append(starts[1:], count), cells[starts]
+    first = at - cells * width
+    shared = _mixed((sums[first + length - width + 1] - sums[first]) * _FALLING[first])
+    whole = _mixed((sums[ends - 1 + length] - sums[starts]) * _FALLING[starts])
+    return _mixed(shared + cells.astype(np.uint64)), starts, ends - starts, _mixed(whole + ((at - starts) * 65536 + ends - starts).astype(np.uint64))
+
+
+def _cells(length: int):
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row_key, run_start, data, anchor, count in zip(*(batch[c] for c in ("row_key", "start", "data", "anchor", "count")), strict=True):
+                shared, start, size, whole = run_cells(data, anchor, count, length)
+                yield pd.DataFrame({"row_key": row_key, "anchor": shared.view(np.int64), "start": start + run_start, "count": size, "run": whole.view(np.int64)})
+
+    return split
+
+
 def _passages(length: int):
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -250,35 +281,49 @@ def _passages(length: int):
     return split
 
 
-def repeated_passages(texts: DataFrame, scratch: Scratch, length: int) -> DataFrame:
-    """Ranges of places, ``row_key, start, stop``, where strings of ``length`` bytes start that occur again.
+def compare_runs(runs: DataFrame, scratch: Scratch, name: str) -> tuple[DataFrame, DataFrame]:
+    """Runs that occur again as a whole, and one of each kind that may share some passages with another kind.
 
-    ``texts`` has ``row_key`` and ``data``.
+    An anchor seen once rules its run out; if all its runs are equal, they
+    are repeated as a whole and there is nothing else to compare.
     """
-    runs = scratch.materialize(texts.mapInPandas(_runs(length), "row_key long, anchor long, start int, count int, run long"), "runs")
-
-    # An anchor seen once rules its run out; if all its runs are equal, they are repeated as a whole.
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("seen"), F.min("run").alias("low"), F.max("run").alias("high")).where("seen > 1")
-    matched = runs.join(anchors.select("anchor", "seen", (F.col("low") != F.col("high")).alias("mixed")), "anchor")
-    matched = scratch.materialize(matched, "matched")
+    matched = runs.join(anchors.select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "anchor")
+    matched = scratch.materialize(matched, f"matched-{name}")
     counted = matched.where("mixed").groupBy("run").agg(F.count("*").alias("times"), F.min("row_key").alias("owner"))
     mixed = matched.where("mixed").join(counted, "run")
     whole = matched.where("NOT mixed").select("row_key", "start", "count").union(mixed.where("times > 1").select("row_key", "start", "count"))
+    apart = mixed.where("row_key = owner").groupBy("run", "row_key").agg(F.min(F.struct("start", "count", "anchor")).alias("one")).select("row_key", "one.*")
+    return whole, scratch.materialize(apart, f"apart-{name}")
+
+
+def repeated_passages(texts: DataFrame, scratch: Scratch, length: int) -> DataFrame:
+    """Ranges of places, ``row_key, start, stop``, where strings of ``length`` bytes start that occur again.
+
+    ``texts`` has ``row_key`` and ``data``.
+    """
+
+    def cut_out(runs: DataFrame) -> DataFrame:
+        wanted = runs.groupBy("row_key").agg(F.collect_list(F.struct("start", "count", "anchor", "crowded")).alias("runs"))
+        return texts.join(wanted, "row_key").mapInPandas(_slices(length), "row_key long, anchor long, start int, count int, crowded boolean, data binary")
 
-    # Of equal runs, one goes on to be compared with the others of its anchor.
-    apart = mixed.where("row_key = owner").groupBy("run", "row_key").agg(F.min(F.struct("start", "count", "anchor", "seen")).alias("one")).select("row_key", "one.*")
-    apart = scratch.materialize(apart, "apart")
+    columns = "row_key long, anchor long, start int, count int, run long"
+    whole, apart = compare_runs(scratch.materialize(texts.mapInPandas(_runs(length), columns), "runs"), scratch, "runs")
     bins = int((apart.agg(F.sum(F.col("count") + length)).first()[0] or 0) // BIN_BYTES) + 1
-    wanted = apart.groupBy("row_key").agg(F.collect_list(F.struct("start", "count", "anchor", "seen")).alias("runs"))
-    slices = texts.join(wanted, "row_key").mapInPandas(_slices(length), "row_key long, anchor long, start int, count int, crowded boolean, data binary")
-    slices = scratch.materialize(slices, "slices")
+    crowded = apart.groupBy("anchor").agg((F.count("*") > CROWDED).alias("crowded")).where("crowded")
+    slices = scratch.materialize(cut_out(apart.join(crowded, "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))), "slices")
     found = slices.where("NOT crowded").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(bins))).applyInPandas(_resolve(length), "row_key long, start int, stop int")
-    # An anchor that very many runs share would overfill its bin; its passages are counted one by one.
-    passages = slices.where("crowded").mapInPandas(_passages(length), "row_key long, start int, passage long")
+
+    # An anchor with very many kinds of runs would overfill its bin. They are cut into cells, most of which
+    # are repeated as a whole or not at all; only where a repeat ends are passages counted one by one.
+    cells = scratch.materialize(slices.where("crowded").mapInPandas(_cells(length), columns), "cells")
+    whole_cells, edges = compare_runs(cells, scratch, "cells")
+    passages = cut_out(edges.withColumn("crowded", F.lit(True))).mapInPandas(_passages(length), "row_key long, start int, passage long")
+    passages = scratch.materialize(passages, "passages")
     common = passages.groupBy("passage").agg(F.count("*").alias("times")).where("times > 1").select("passage")
     single = passages.join(common, "passage").select("row_key", "start", (F.col("start") + 1).alias("stop"))
 
-    return whole.select("row_key", "start", (F.col("start") + F.col("count")).alias("stop")).union(found).union(single).distinct()
+    return whole.union(whole_cells).select("row_key", "start", (F.col("start") + F.col("count")).alias("stop")).union(found).union(single).distinct()
 
 
 def remove_repeats(documents: DataFrame, scratch: Scratch, length: int = 400, id_col: str = "doc_id", text_col: str = "text", words: int = 0) -> DataFrame:
@@ -303,7 +348,7 @@ def remove_repeats(documents: DataFrame, scratch: Scratch, length: int = 400, id
     if words:
         coded = docs.where(F.octet_length("_data") >= 2 * words - 1).select(F.col("_key").alias("row_key"), _coded("_data").alias("data"))
         passages = Scratch(scratch.spark, "words", scratch.root)
-        found = scratch.materialize(repeated_passages(coded, passages, CODE * words), "passages")
+        found = scratch.materialize(repeated_passages(coded, passages, CODE * words), "in-words")
         passages.close()
         ranges = ranges.union(found.withColumn("in_words", F.lit(True)))
     by_row = ranges.groupBy("row_key").agg(F.collect_list(F.struct("start", "stop", "in_words")).alias("_ranges")).withColumnRenamed("row_key", "_key")

@@ -87,6 +87,26 @@ def test_packing_is_whole_and_tight(spark, documents, texts):
     assert max(fills.values()) <= 128 and len(fills) <= math.ceil(sum(fills.values()) / 128) + 1
 
 
+def test_very_long_white_space_is_tokenized(spark):
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 1_200_000 + "b"
+    pieces = tokens.token_pieces(spark.createDataFrame([(1, text)], "doc_id long, text string"), TOKENIZER, 2048).collect()
+    got = np.concatenate([np.frombuffer(r["ids"], "<u4") for r in sorted(pieces, key=lambda r: r["piece"])]).tolist()
+    assert got == [*Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids, 0]
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["target", "whole", "repeats", "kept", "best", "row", "bucket", "n_removed"]
+    docs = spark.createDataFrame([(i, " ".join(prose(i, 30)), "xx", "a", 5, *["mine"] * len(names)) for i in range(4)], "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    for stage in (corpus_pipeline.cut_repeats, corpus_pipeline.mix):
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns and out.count() == 4
+        assert all(r[n] == "mine" for r in out.collect() for n in names)
+    judged = url_rules.judge_urls(docs.withColumn("url", F.lit("http://a.b/c")), spark.createDataFrame([("block", "b", "/")], "action string, host string, path string"))
+    assert {(r["best"], r["verdict"]) for r in judged.collect()} == {("mine", "block")}
+
+
 def test_local_search_empties_a_bin():
     lengths = [6, 3, 5, 4, 7, 5]  # two bins of ten can't be had by first choice alone
     bins = packing.local_search([[0, 1], [2, 3], [4], [5]], lengths, 10)
@@ -195,7 +215,7 @@ def test_languages_are_told_apart(spark):
 
     train = [(k, text(k)) for k in kinds for _ in range(30)]
     model = language_id.fit_languages(spark.createDataFrame([*train, (None, "x"), ("aa", None)], "label string, text string"))
-    asked = [(k, text(k)) for k in kinds for _ in range(20)] + [("und", None), ("und", ""), ("und", "12 !?")]
+    asked = [(k, text(k)) for k in kinds for _ in range(20)] + [("und", None), ("und", ""), ("und", "12 !?"), ("und", "½ ²")]
     got = language_id.identify_languages(spark.createDataFrame(asked, "lang string, text string"), model).collect()
     assert all(r["lang"] == r["lang_pred"] and 0 <= r["score"] <= 1 for r in got)
     nothing = language_id.fit_languages(spark.createDataFrame([], "label string, text string"))
@@ -257,6 +277,27 @@ def test_passages_of_crowded_anchors_are_found_too(documents, scratch, monkeypat
     assert removed() == usual
 
 
+def test_a_passage_in_very_many_texts_is_cut_in_few_steps(spark, scratch, monkeypatch):
+    monkeypatch.setattr(repeated_text, "CROWDED", 20)
+    common = " ".join(prose(40, 160)).encode()[:700].decode("utf-8", "ignore")
+    made = [" ".join(prose(i, 20)) + common[i % 7 : len(common) - i % 5] + " ".join(prose(i + 500, 20)) for i in range(100, 160)]
+    docs = spark.createDataFrame([(i, t, "xx", "a", len(t), 1.0, "k") for i, t in enumerate(made)], DOCUMENTS)
+    got = {r["doc_id"]: r["n_removed"] for r in repeated_text.remove_repeats(docs, scratch).select("doc_id", "n_removed").collect()}
+    seen: dict[bytes, int] = {}
+    data = [t.encode() for t in made]
+    for t in data:
+        for p in range(len(t) - 399):
+            seen[t[p : p + 400]] = seen.get(t[p : p + 400], 0) + 1
+    for i, t in enumerate(data):
+        gone = np.zeros(len(t), bool)
+        for p in range(len(t) - 399):
+            if seen[t[p : p + 400]] > 1:
+                gone[p : p + 400] = True
+        assert got[i] == gone.sum() > 600
+    counted = spark.read.parquet(scratch.path("passages")).count()
+    assert 0 < counted < len(made) * 301 / 4
+
+
 def test_shared_passages_of_over_50_words_are_cut(spark):
     shared, short = prose(20, 51), prose(21, 50)
     assert len(" ".join(shared).encode()) < 400
