@@ -82,6 +82,31 @@ def test_hals_resume_matches_dense(spark):
     assert np.allclose(side(out, "item", items), h, rtol=1e-8, atol=1e-9)
 
 
+def test_resuming_goes_on_only_from_a_stopped_run_of_the_same_ratings(spark, tmp_path, monkeypatch):
+    # a made-up model of two users and two movies, four rounds old
+    rows = [(side, i, [float(i + j % 3) for j in range(10)]) for side in ("user", "item") for i in (1, 2)]
+    saved = spark.createDataFrame(rows, "side string, id long, features array<double>")
+    saved.selectExpr("'hals-r10-snap' AS model_id", "side", "id", "10 AS rank", "4 AS rounds_done", "features").write.parquet(str(tmp_path / "saved_factors.parquet"))
+    trained = []
+
+    def counted(*args, **options):
+        result = train_hals(*args, **options, on_round=lambda r, w, h: trained.append(r))
+        return result
+
+    monkeypatch.setattr(training_jobs, "train_hals", counted)
+    for ratings in ([(1, 1, 3.0), (2, 2, 1.0)], [(1, 1, 3.0), (2, 2, 5.0)]):
+        spark.createDataFrame(ratings, "user_id long, movie_id long, rating double").write.mode("overwrite").parquet(str(tmp_path / "ratings.parquet"))
+        for _ in range(2):  # the second call follows a finished run and trains anew
+            training_jobs.hals_resume(spark, str(tmp_path), target_rounds=5, sweeps=1)
+            assert trained == [4, 5]
+            trained.clear()
+    monkeypatch.setattr(training_jobs, "write_text_whole", lambda *args: None)  # as if stopped before the end
+    training_jobs.hals_resume(spark, str(tmp_path), target_rounds=5, sweeps=2)
+    trained.clear()
+    training_jobs.hals_resume(spark, str(tmp_path), target_rounds=5, sweeps=2)
+    assert trained == [5]
+
+
 def test_sweep_counts_equal_fresh_runs(spark):
     folder = data_dir("sf0.001")
     data = PreparedInput(M.explicit_ratings(M.read_table(spark, folder, "ratings")), 4)
