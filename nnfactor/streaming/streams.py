@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from nnfactor.sources.matrices import first_deliveries
 from nnfactor.sources.rating_text import typed_rating_lines
 from nnfactor.storage import path_exists
 
@@ -160,29 +161,27 @@ def purchase_stream(
     """Keep the customers × products count matrix as events arrive.
 
     Of a redelivered event (same ``event_id``) the first delivery counts,
-    however late another comes and whatever time it names. Spark's state
-    store remembers every event id for that and never forgets one; each
-    micro-batch looks up its own ids only. With more ids than fit the
-    executors' memory, let ``spark.sql.streaming.stateStore.providerClass``
-    name the RocksDB provider. Each micro-batch adds its new events' counts
-    per pair to ``{output}/batch=<id>``.
+    however late another comes and whatever it says. Each micro-batch adds
+    the events that no earlier one had to ``{output}/batch=<id>``. That table
+    is the store of all events seen, which never expires; of it a batch reads
+    the ids. Give more files per batch where the store is large.
     """
-    events = _source(spark, events_folder, EVENTS_SCHEMA, files_per_batch)
-    unique = events.dropDuplicates(["event_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.col("customer_id").alias("user"), F.col("product_id").alias("item")).agg(
-            F.count(F.lit(1)).alias("events")
-        )
-        counts.write.mode("overwrite").parquet(_batch_path(output, batch_id))
+        new = first_deliveries(batch).select("event_id", "user", "item")
+        if path_exists(spark, output):
+            stored = spark.read.schema("event_id long, user long, item long, batch long").parquet(output)
+            seen = stored.where(F.col("batch") < batch_id).select(F.col("event_id").alias("seen_id"))
+            new = new.join(seen, F.col("event_id").eqNullSafe(F.col("seen_id")), "left_anti")
+        new.write.mode("overwrite").parquet(_batch_path(output, batch_id))
 
-    writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode("append")
-    return _run(writer, available_now)
+    events = _source(spark, events_folder, EVENTS_SCHEMA, files_per_batch)
+    return _run(events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), available_now)
 
 
 def purchase_counts(spark: SparkSession, output: str) -> DataFrame:
     """The current matrix: per pair, distinct events so far as a double."""
-    return spark.read.parquet(output).groupBy("user", "item").agg(F.sum("events").cast("double").alias("rating"))
+    return spark.read.parquet(output).groupBy("user", "item").agg(F.count("*").cast("double").alias("rating"))
 
 
 # ---- running matrix figures ----------------------------------------------------------------

@@ -51,9 +51,9 @@ def test_purchase_stream_counts_redeliveries_once(spark, tmp_path):
     incoming, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     day = dt.timedelta(days=1)
     t0 = dt.datetime(2018, 3, 1)
-    # made-up events: event 1 redelivered in later files, once with another time and years later; event 3 arrives 30 days late
+    # made-up events: event 1 redelivered in later files, once years later with another time and product; event 3 arrives 30 days late
     wave1 = [(1, 10, 100, 1, "web", t0, t0), (2, 10, 100, 1, "app", t0, t0 + day)]
-    wave2 = [(1, 10, 100, 1, "web", t0, t0 + 20 * day), (3, 11, 100, None, None, t0 + day, t0 + 31 * day), (4, 10, 101, 2, "Web ", t0 + 30 * day, t0 + 31 * day), (1, 10, 100, 1, "web", t0 + 900 * day, t0 + 901 * day)]
+    wave2 = [(1, 10, 100, 1, "web", t0, t0 + 20 * day), (3, 11, 100, None, None, t0 + day, t0 + 31 * day), (4, 10, 101, 2, "Web ", t0 + 30 * day, t0 + 31 * day), (1, 10, 999, 1, "web", t0 + 900 * day, t0 + 901 * day)]
     spark.createDataFrame(wave1, S.EVENTS_SCHEMA).coalesce(1).write.parquet(incoming)
     run(S.purchase_stream(spark, incoming, out, ck))
     spark.createDataFrame(wave2, S.EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(incoming)
