@@ -20,6 +20,7 @@ scored once each, and every chunk gets back the figures of its words.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -33,6 +34,8 @@ from nnfactor.storage import Scratch
 
 CHUNK_WORDS = 300_000
 CHUNK_TOKENS = 4_000_000
+LONG_WORD = 64  # bytes; longer words are scored one by one
+BLOCK = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,7 +63,10 @@ class Lattice:
         out = np.full(len(words), -np.inf)
         places = defaultdict(list)
         for i, word in enumerate(words):
-            places[len(word)].append(i)
+            if len(word) > LONG_WORD:
+                out[i] = self._forward_long(word) + self.end
+            else:
+                places[len(word)].append(i)
         for length, members in places.items():
             step = max(1, 500_000 // (length + 1))
             for start in range(0, len(members), step):
@@ -85,6 +91,39 @@ class Lattice:
                 reach[i + size, hit] = np.logaddexp(reach[i + size, hit], reach[i, hit] + scores[at[hit]])
         return reach[length]
 
+    def _arcs(self, letters: np.ndarray, starts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pieces found at the first ``starts`` places: start, length and score, by rising start."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        code = np.zeros(starts, np.uint64)
+        for size in range(1, min(self.longest, len(letters)) + 1):
+            code = code[: len(letters) - size + 1]
+            code = code * _STEP + letters[size - 1 : size - 1 + len(code)]
+            if size in self.tables:
+                codes, scores = self.tables[size]
+                at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
+                hit = np.flatnonzero(codes[at] == code)
+                found.append((hit, np.full(len(hit), size), scores[at[hit]]))
+        start, size, score = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(start, kind="stable")
+        return start[order], size[order], score[order]
+
+    def _forward_long(self, word: bytes) -> float:
+        """The same recursion along one word: its pieces are looked up for all places at once."""
+        letters = np.frombuffer(word, np.uint8).astype(np.uint64) + np.uint64(1)
+        reach = array("d", [-math.inf]) * (len(word) + 1)
+        reach[0] = 0.0
+        exp, log1p = math.exp, math.log1p
+        for first in range(0, len(word), BLOCK):
+            starts = min(BLOCK, len(word) - first)
+            start, size, score = self._arcs(letters[first : first + starts + self.longest], starts)
+            for i, j, s in zip((start + first).tolist(), (start + first + size).tolist(), score.tolist(), strict=True):
+                new, old = reach[i] + s, reach[j]
+                if new > old:
+                    reach[j] = new + log1p(exp(old - new))
+                elif new > -math.inf:
+                    reach[j] = old + log1p(exp(new - old))
+        return reach[len(word)]
+
 
 _CHUNKS = "chunk long, doc_id long, held_out boolean, tokens binary, place int, word binary, seen long"
 
@@ -170,10 +209,11 @@ def score_documents(documents: DataFrame, held_out: Column, tokenizer: str, scra
     """Log10 probability of every text, learnt from the rows where ``held_out`` is false.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
-    score``. Tokens are the words and one end mark. ``n_known`` counts those
+    score, lattice_score``. Tokens are the words and one end mark. ``n_known`` counts those
     seen in training, ``train_tokens`` all training tokens. ``base_score`` is
-    that of single words with a tenth added to each count; ``score`` is the
-    lattice model's.
+    that of single words with a tenth added to each count; ``score`` is that
+    of counts with the lattice as prior; ``lattice_score`` sums the
+    segmentations alone.
 
     Null texts count as empty and have the end mark alone. Repeated rows are
     learnt from and scored each. Without training rows the counts are 0 and
@@ -194,33 +234,34 @@ def score_documents(documents: DataFrame, held_out: Column, tokenizer: str, scra
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            prior = np.exp(lattice.log_probability(batch["word"].tolist()))
-            # Very long words can be too improbable for a double; they keep the log of the lattice alone.
-            seen = batch["seen"].to_numpy(float)
+            spelt = lattice.log_probability(batch["word"].tolist())
             with np.errstate(divide="ignore"):
-                score = np.log10((seen + max(v, 1) * prior) / (n + max(v, 1)))
-            tiny = np.flatnonzero(~np.isfinite(score))
-            if len(tiny):
-                score[tiny] = (lattice.log_probability(batch["word"].iloc[tiny].tolist()) + math.log(max(v, 1) / (n + max(v, 1)))) / math.log(10)
-            yield pd.DataFrame({"word": batch["word"], "seen": batch["seen"], "score": score})
+                counted = np.log(batch["seen"].to_numpy(float))
+            # In logs, as very long words are too improbable for a double.
+            mixed = np.logaddexp(counted, spelt + math.log(max(v, 1))) - math.log(n + max(v, 1))
+            yield pd.DataFrame({"word": batch["word"], "seen": batch["seen"], "score": mixed / math.log(10), "spelt": spelt / math.log(10)})
 
-    figures = local.select("chunk", "place", "word").join(words.mapInPandas(weigh, "word binary, seen long, score double"), "word").select(F.col("chunk").alias("of_chunk"), "place", "seen", "score")
+    weighed = words.mapInPandas(weigh, "word binary, seen long, score double, spelt double")
+    figures = local.select("chunk", "place", "word").join(weighed, "word").select(F.col("chunk").alias("of_chunk"), "place", "seen", "score", "spelt")
     smoothed = n + 0.1 * (v + 1)
     end_score = math.log10((ends + 0.1) / (n + max(v, 1)))
+    # The lattice knows no end of a text, so each token is first told to be a word or the end by their counts.
+    word_share, end_share = (math.log10((count + 0.1) / (n + 0.2)) for count in (n - ends, ends))
 
     def score(texts: pd.DataFrame, figures: pd.DataFrame) -> pd.DataFrame:
-        seen, of_word = np.zeros(len(figures), np.int64), np.zeros(len(figures))
+        seen, of_word, spelt = np.zeros(len(figures), np.int64), np.zeros(len(figures)), np.zeros(len(figures))
         seen[figures["place"]] = figures["seen"]
         of_word[figures["place"]] = figures["score"]
+        spelt[figures["place"]] = figures["spelt"] + word_share
         base = np.log10((seen + 0.1) / smoothed)
         out = []
         for tokens in texts["tokens"]:
             at = np.cumsum(np.frombuffer(tokens, np.uint32), dtype=np.int64)
-            out.append((len(at) + 1, int((seen[at] > 0).sum()) + (ends > 0), base[at].sum() + math.log10((ends + 0.1) / smoothed), of_word[at].sum() + end_score))
-        scored = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score"])
+            out.append((len(at) + 1, int((seen[at] > 0).sum()) + (ends > 0), base[at].sum() + math.log10((ends + 0.1) / smoothed), of_word[at].sum() + end_score, spelt[at].sum() + end_share))
+        scored = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score", "lattice_score"])
         return pd.concat([texts[["doc_id", "held_out"]].reset_index(drop=True), scored], axis=1).assign(train_tokens=n)[_RESULT]
 
-    return texts.groupBy("chunk").cogroup(figures.groupBy("of_chunk")).applyInPandas(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return texts.groupBy("chunk").cogroup(figures.groupBy("of_chunk")).applyInPandas(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, lattice_score double")
 
 
-_RESULT = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+_RESULT = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "lattice_score"]

@@ -146,6 +146,22 @@ def test_lattice_sums_over_all_segmentations():
     assert lattice.log_probability([b"c"])[0] == -math.inf
 
 
+def test_long_words_have_the_same_lattice(monkeypatch):
+    pieces = {b"a": 0.2, b"b": 0.1, b"ab": 0.3, b"bab": 0.15}
+    lattice = language_model.Lattice({p: math.log(v) for p, v in pieces.items()}, math.log(0.25))
+    words = [b"a", b"ab", b"abab" * 9, b"bbaab" * 12, b"abc"]
+    want = lattice.log_probability(words)
+    monkeypatch.setattr(language_model, "LONG_WORD", 0)
+    monkeypatch.setattr(language_model, "BLOCK", 7)
+    assert np.allclose(lattice.log_probability(words), want)
+
+
+def test_a_word_of_a_million_bytes_is_scored(spark, scratch):
+    rows = [(1, "some words"), (2, "".join(prose(3, 250_000))[:1_000_000]), (3, "a" * 1_000_000)]
+    found = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") > 1, TOKENIZER, scratch)
+    assert all(math.isfinite(r["score"]) and math.isfinite(r["lattice_score"]) and r["n_tokens"] <= 3 for r in found.collect())
+
+
 def test_long_pieces_are_in_the_lattice(spark):
     with open(TOKENIZER, encoding="utf-8") as file:
         definition = file.read()
