@@ -85,6 +85,20 @@ def collapse_pairs(ratings: DataFrame) -> DataFrame:
     )
 
 
+def latest_ratings(rows: DataFrame) -> DataFrame:
+    """The current rating of every pair: ``(user_id, movie_id, rating, rated_at)`` of its latest row.
+
+    Rows without a time count as earliest; of equally late rows the highest
+    rating wins. Reducing each time to one rating first leaves no ties and
+    only fixed-width buffers, so both steps are hash aggregates that combine
+    repeated rows before the shuffle.
+    """
+    by_time = rows.groupBy("user_id", "movie_id", "rated_at").agg(F.max("rating").alias("rating"))
+    return by_time.groupBy("user_id", "movie_id").agg(
+        F.coalesce(F.max_by("rating", "rated_at"), F.max("rating")).alias("rating"), F.max("rated_at").alias("rated_at")
+    )
+
+
 def prepare_cells(ratings: DataFrame, partitions: int | None = None) -> DataFrame:
     """The training matrix: summed cells plus what evaluation on input rows needs.
 

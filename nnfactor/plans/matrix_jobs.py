@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nnfactor.operators import ratings as R
+from nnfactor.operators.cores import core_cells
 from nnfactor.sources import matrices as M
 from nnfactor.sources import rating_text as RT
 from nnfactor.sources import trial_log as TL
+from nnfactor.sources.triplet_files import export_triplets
 from nnfactor.storage import Scratch
 
 
@@ -111,3 +113,34 @@ def customer_part_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def rating_lines_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line with its typed triplet or its rejection reason."""
     return RT.typed_rating_lines(M.read_table(spark, folder, "rating_lines"), header=True)
+
+
+def core_ratings(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The summed ratings of users and movies that have at least ``k`` of each other."""
+    return core_cells(R.collapse_pairs(_ratings(spark, folder)).drop("n_rows"), k, Scratch(spark, "core")).select("user", "item", "rating")
+
+
+def merge_rating_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One current rating per user and movie from the ratings and all new files without a bad line.
+
+    ``{target}/ratings`` gets the merged table and ``{target}/set_aside`` the
+    names of the other files. Without ``target`` that is a new folder of the
+    checkpoint folder.
+    """
+    target = target or Scratch(spark, "merged").path("merge")
+    rows, bad = RT.split_files(RT.typed_rating_lines(M.read_table(spark, folder, "rating_lines"), header=True, with_time=True))
+    bad.write.parquet(f"{target}/set_aside")
+    new = rows.selectExpr("CAST(user AS bigint) AS user_id", "CAST(item AS bigint) AS movie_id", "rating", "rated_at")
+    known = M.read_table(spark, folder, "ratings").select("user_id", "movie_id", "rating", "rated_at")
+    R.latest_ratings(known.unionByName(new)).write.parquet(f"{target}/ratings")
+    return spark.read.parquet(f"{target}/ratings")
+
+
+def export_doc_triplets(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The documents × terms matrix as a triplet file that sweeps can read, with both dictionaries.
+
+    Without ``target`` the files go to a new folder of the checkpoint folder.
+    """
+    scratch = Scratch(spark, "triplets")
+    matrix = M.doc_term_matrix(M.read_table(spark, folder, "doc_terms"))
+    return export_triplets(matrix, target or scratch.path("export"), scratch, "doc_id", "term")

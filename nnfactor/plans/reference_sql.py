@@ -402,3 +402,25 @@ def projected_gradient_sql(model_id: str = "hals-r10-snap", rank: int = RANK) ->
 REFERENCE_SQL["projected_gradient_norm"] = projected_gradient_sql()
 
 REFERENCE_SQL["save_load_model"] = f"SELECT side, id, features FROM {_FINAL}"
+
+REFERENCE_SQL["merge_rating_files"] = _SPLIT_LINES + f""", t AS (
+  SELECT v.*, {_REASON_CASE} AS reason, regexp_replace(string_split(r.line, ',')[4], '^ +|[ \\r]+$', '', 'g') AS t4
+  FROM v JOIN rating_lines r USING (source, line_no)
+), every_row AS (
+  SELECT trunc(v1)::BIGINT AS user_id, trunc(v2)::BIGINT AS movie_id, v3 AS rating,
+         CASE WHEN regexp_full_match(t4, '[0-9]{{1,11}}') THEN make_timestamp(t4::BIGINT * 1000000) END AS rated_at
+  FROM t WHERE source NOT IN (SELECT source FROM t WHERE reason IS NOT NULL)
+  UNION ALL SELECT user_id, movie_id, rating, rated_at FROM ratings
+)
+SELECT user_id, movie_id, rating, rated_at FROM every_row
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1
+"""
+
+REFERENCE_SQL["export_doc_triplets"] = """
+WITH m AS (
+  SELECT doc_id, term, sum("count")::DOUBLE AS rating
+  FROM (SELECT DISTINCT doc_id, chunk, term, "count" FROM doc_terms WHERE term IS NOT NULL) GROUP BY doc_id, term
+)
+SELECT (dense_rank() OVER (ORDER BY doc_id) - 1)::INTEGER AS "user", (dense_rank() OVER (ORDER BY term) - 1)::INTEGER AS item, rating, doc_id, term
+FROM m
+"""
