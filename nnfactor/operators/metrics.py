@@ -12,6 +12,8 @@ dense product, from the cells and the two ``rank × rank`` Gram matrices:
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +98,20 @@ def relative_error(cells: DataFrame, user_factors: DataFrame, item_factors: Data
     return None if row["relative_error"] is None else float(row["relative_error"])
 
 
+def both_errors(cells: DataFrame, user_factors: DataFrame, item_factors: DataFrame, rank: int, **sizes) -> tuple[float | None, float | None]:
+    """The relative error over input rows and that over the whole matrix, missing cells as zeros, from one pass.
+
+    The factor tables have rows for the ids in ``cells`` alone. Both are null
+    for a matrix of zeros.
+    """
+    s = error_sums(cells, user_factors, item_factors, **sizes).first()
+    all_pred_sq = float(np.sum(gram_matrix(user_factors, rank) * gram_matrix(item_factors, rank)))
+    # Predictions of missing cells; never negative but for rounding.
+    elsewhere_sq = max(0.0, all_pred_sq - s["cell_pred_sq"])
+    rows = math.sqrt(s["row_residual_sq"] / s["norm_sq"]) if s["norm_sq"] > 0 else None
+    return rows, math.sqrt((s["cell_residual_sq"] + elsewhere_sq) / s["cell_norm_sq"]) if s["cell_norm_sq"] > 0 else None
+
+
 def full_error_table(cells: DataFrame, user_factors: DataFrame, item_factors: DataFrame, rank: int, rated_only: bool = True) -> DataFrame:
     """Whole-matrix error ``‖R − W·Hᵀ‖`` with missing cells as zeros, and ``‖R‖`` of the summed matrix.
 

@@ -134,8 +134,10 @@ def full_matrix_error(spark: SparkSession, folder: str) -> DataFrame:
     """The training objective for the final model: error over every rated user × rated movie pair."""
     ratings = _ratings(spark, folder)
     w, h, rank = _model(spark, folder, FINAL)
-    w = w.join(ratings.select(F.col("user").alias("id")).distinct(), "id", "left_semi")
-    h = h.join(ratings.select(F.col("item").alias("id")).distinct(), "id", "left_semi")
+    # Written once, as three jobs read them.
+    scratch = Scratch(spark, "full-error")
+    w = scratch.materialize(w.join(ratings.select(F.col("user").alias("id")).distinct(), "id", "left_semi"), "users")
+    h = scratch.materialize(h.join(ratings.select(F.col("item").alias("id")).distinct(), "id", "left_semi"), "items")
     return MX.full_error_table(prepare_cells(ratings), w, h, rank, rated_only=False)
 
 

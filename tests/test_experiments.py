@@ -81,3 +81,44 @@ def test_unknown_algorithms_and_empty_runs_fail(spark):
         X.iteration_sweep(spark, ratings, "SVD", 2, 2, 1, 2, 1, 1, 0)
     with pytest.raises(ValueError, match="at least 1"):
         X.iteration_sweep(spark, ratings, "ALS", 2, 2, 1, 2, 1, 0, 0)
+
+
+def test_purchase_sweep_lowers_the_error_over_the_whole_matrix(spark, tmp_path):
+    made_up = [(100 * u + i, u, i, 1, "web", "2018-01-01", "2018-01-02") for u in range(9) for i in range(7) if (u * i + u) % 3]
+    events = spark.createDataFrame([*made_up, made_up[0]], "event_id long, customer_id long, product_id long, quantity int, channel string, event_time string, arrived_at string")
+    events.write.parquet(f"{tmp_path}/purchase_events.parquet")
+    rows = J.hals_sweep_purchases(spark, str(tmp_path), mc=1, log=f"{tmp_path}/sweep.log").orderBy("max_iter").collect()
+    assert [(r["max_iter"], r["seed"]) for r in rows] == [(m, 1006) for m in (1, 2, 4, 8, 16)]
+    full = [r["relative_full_error"] for r in rows]
+    assert all(b <= a + 1e-9 for a, b in zip(full, full[1:]))
+    assert all(r["relative_error"] <= r["relative_full_error"] for r in rows)
+    assert read_trial_log(spark, f"{tmp_path}/sweep.log").count() == len(rows)
+
+
+def test_both_errors_equal_the_dense_ones(spark):
+    import numpy as np
+    from nnfactor.operators.metrics import both_errors
+    from nnfactor.operators.ratings import prepare_cells
+
+    w, h = np.array([[1.0, 0.5], [0.0, 2.0]]), np.array([[1.0, 0.0], [0.5, 0.5], [0.0, 1.0]])
+    rows = [(0, 0, 1.0), (0, 0, 2.0), (0, 1, 1.0), (1, 2, 4.0)]
+    tables = [spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(m)], "id long, features array<double>") for m in (w, h)]
+    got = both_errors(prepare_cells(spark.createDataFrame(rows, "user long, item long, rating double")), *tables, rank=2)
+    dense, p = np.zeros((2, 3)), w @ h.T
+    for u, i, r in rows:
+        dense[u, i] += r
+    want = np.sqrt(sum((r - p[u, i]) ** 2 for u, i, r in rows) / sum(r * r for *_, r in rows)), np.linalg.norm(dense - p) / np.linalg.norm(dense)
+    assert got == pytest.approx(want)
+
+
+def test_file_sweep_leaves_bad_files_out(spark, tmp_path, fits):
+    # Made-up rating files, one with a line that is no rating.
+    lines = [(name, n + 2, f"{n % 4},{n % 3},{n % 5 + 1}") for name in ("a.txt", "b.csv") for n in range(12)] + [("b.csv", 20, "1,2,none")]
+    spark.createDataFrame(lines, "source string, line_no long, line string").write.parquet(f"{tmp_path}/rating_lines.parquet")
+    rows = J.sweep_rating_files(spark, str(tmp_path), mc=1, target=f"{tmp_path}/out").collect()
+    assert fits == [("HALS", m, 1) for m in (1, 2, 4, 8, 16)]
+    assert {(r["ratings"], round(r["rating_norm"] ** 2)) for r in rows} == {(12, sum((n % 5 + 1) ** 2 for n in range(12)))}
+    assert [r["source"] for r in spark.read.parquet(f"{tmp_path}/out/set_aside").collect()] == ["b.csv"]
+    spark.createDataFrame(lines[-1:], "source string, line_no long, line string").write.parquet(f"{tmp_path}/bad/rating_lines.parquet")
+    with pytest.raises(ValueError, match="no ratings"):
+        J.sweep_rating_files(spark, f"{tmp_path}/bad")
