@@ -12,6 +12,8 @@ is sent to each of them.
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +24,22 @@ from nnfactor.operators.factors import fits_broadcast
 class CellLayouts:
     """The cells ``(user, item, rating, ...)`` and, once needed, their copies by user and by item.
 
-    ``cells`` should be persisted by the caller, who also releases them.
+    ``cells`` should be persisted by the caller, who also releases them. Runs
+    in several threads may share one object.
     """
 
     def __init__(self, cells: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
         self.cells = cells
         self.level = level
         self._kept: dict[str, tuple[DataFrame, DataFrame | None]] = {}
+        self._lock = Lock()
 
     def _by(self, side: str) -> tuple[DataFrame, DataFrame | None]:
         """The cells spread by the id of ``side``, and its hot ids with their numbers of parts."""
+        with self._lock:
+            return self._spread(side)
+
+    def _spread(self, side: str) -> tuple[DataFrame, DataFrame | None]:
         if side not in self._kept:
             spark = self.cells.sparkSession
             cells = self.cells.select("user", "item", "rating")

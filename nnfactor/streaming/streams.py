@@ -1,4 +1,4 @@
-"""The four streaming jobs and the readers of their output tables."""
+"""The streaming jobs and the readers of their output tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from nnfactor.sources.matrices import first_deliveries
+from nnfactor.operators.recommend import fold_in_users, top_items
+from nnfactor.sources.matrices import explicit_ratings, first_deliveries
 from nnfactor.sources.rating_text import typed_rating_lines
 from nnfactor.storage import path_exists
 
@@ -235,3 +236,61 @@ def matrix_stats(spark: SparkSession, output: str) -> DataFrame:
     i = ids.first()
     schema = "ratings bigint, users bigint, items bigint, rating_norm double"
     return spark.createDataFrame([(int(t["ratings"] or 0), int(i["users"]), int(i["items"]), float(t["rating_norm"] or 0.0))], schema)
+
+
+# ---- recommendations for people a model doesn't know ---------------------------------------
+
+
+def newcomer_stream(
+    spark: SparkSession,
+    ratings_folder: str,
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    rank: int,
+    output: str,
+    checkpoint: str,
+    k: int = 10,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Recommend ``k`` items to each user that a saved model lacks, anew whenever ratings of theirs arrive.
+
+    A newcomer's factors come from all of their ratings so far, with the
+    model's item factors held fixed. Items are ranked by score to 9 decimals,
+    ties go to the smaller id, and items that the newcomer rated are left out.
+
+    Each micro-batch writes its newcomers' ratings, added up per pair, to
+    ``{output}/ratings/batch=<id>`` and their renewed lists to
+    ``{output}/lists/batch=<id>``. A replayed batch rewrites exactly its own
+    files and reads only earlier ones, so no rating is lost or counts twice.
+    Ratings without a user or an item are ignored; one without a value only
+    keeps its item off the list.
+    """
+    known = user_factors.select(F.col("id").alias("user"))
+    total = F.coalesce(F.sum("rating"), F.lit(0.0)).alias("rating")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = explicit_ratings(batch).where("user IS NOT NULL AND item IS NOT NULL").groupBy("user", "item").agg(total)
+        arrived.join(known, "user", "left_anti").write.mode("overwrite").parquet(_batch_path(f"{output}/ratings", batch_id))
+        stored = spark.read.schema("user long, item long, rating double, batch long").parquet(f"{output}/ratings").where(F.col("batch") <= batch_id)
+        changed = stored.where(F.col("batch") == batch_id).select("user").distinct()
+        ratings = stored.join(changed, "user", "left_semi").groupBy("user", "item").agg(total).persist()
+        users = fold_in_users(ratings, item_factors, rank).persist()
+        try:
+            lists = top_items(users, item_factors, ratings, k, digits=9)
+            # Position 0 marks whose list was renewed, even if nothing is left to recommend.
+            renewed = users.selectExpr("id AS user", "0 AS position", "CAST(NULL AS long) AS item", "CAST(NULL AS double) AS score")
+            lists.unionByName(renewed).write.mode("overwrite").parquet(_batch_path(f"{output}/lists", batch_id))
+        finally:
+            users.unpersist()
+            ratings.unpersist()
+
+    stream = _source(spark, ratings_folder, RATINGS_SCHEMA, files_per_batch)
+    return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), available_now)
+
+
+def newcomer_lists(spark: SparkSession, output: str) -> DataFrame:
+    """The current list of every newcomer: ``(user, position, item, score)``."""
+    lists = spark.read.schema("user long, position int, item long, score double, batch long").parquet(f"{output}/lists")
+    latest = lists.where("position = 0").groupBy("user").agg(F.max("batch").alias("batch"))
+    return lists.where("position > 0").join(latest, ["user", "batch"]).select("user", "position", "item", "score")

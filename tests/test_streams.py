@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
+from nnfactor.operators.recommend import nonnegative_solutions
 from nnfactor.streaming import streams as S
 
 
@@ -75,3 +77,32 @@ def test_stats_stream_counts_each_row_and_id_once(spark, tmp_path):
     row = S.matrix_stats(spark, out).first()
     assert (row["ratings"], row["users"], row["items"]) == (5, 3, 3)
     assert row["rating_norm"] == pytest.approx((9 + 9 + 16 + 1 + 4) ** 0.5)
+
+
+def test_newcomer_lists_follow_their_ratings(spark, tmp_path):
+    incoming, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    rng = np.random.default_rng(8)
+    h = {i: rng.random(2).round(2).tolist() for i in range(1, 7)}
+    items = spark.createDataFrame(list(h.items()), "id long, features array<double>")
+    users = spark.createDataFrame([(1, [1.0, 1.0])], "id long, features array<double>")
+    t = dt.datetime(2016, 5, 1)
+    # made-up ratings: user 1 is known, 3 rates nothing the model has, 4 rates everything in the end
+    wave1 = [(1, 2, 5.0, t), (2, 1, 3.0, t), (2, 1, 1.0, t), (3, 99, 4.0, t), (4, 1, 2.0, t), (None, 1, 1.0, t), (2, None, 1.0, t)]
+    wave2 = [(2, 4, 5.0, t), (2, 1, 1.0, None), (1, 3, 1.0, t), *[(4, i, 1.0, t) for i in range(1, 7)], (5, 6, None, t)]
+    for wave in (wave1, wave2):
+        spark.createDataFrame(wave, S.RATINGS_SCHEMA).coalesce(1).write.mode("append").parquet(incoming)
+        run(S.newcomer_stream(spark, incoming, users, items, 2, out, ck, k=3))
+    run(S.newcomer_stream(spark, incoming, users, items, 2, out, ck, k=3))
+    got = {}
+    for r in sorted(S.newcomer_lists(spark, out).collect()):
+        got.setdefault(r["user"], []).append((r["position"], r["item"], pytest.approx(r["score"])))
+
+    matrix = np.array(list(h.values()))
+    rated = np.array([5.0, 0, 0, 5.0, 0, 0])
+    w = nonnegative_solutions((rated @ matrix)[None], matrix.T @ matrix)[0]
+    best = sorted(((-float(matrix[i - 1] @ w), i) for i in h if i not in (1, 4)))[:3]
+    assert got == {
+        2: [(n + 1, i, -s) for n, (s, i) in enumerate(best)],
+        3: [(1, 1, 0.0), (2, 2, 0.0), (3, 3, 0.0)],
+        5: [(1, 1, 0.0), (2, 2, 0.0), (3, 3, 0.0)],
+    }
