@@ -15,6 +15,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP = 100_000
-EFFORT = 200
+AT_ONCE = 1_000_000  # exchanges compared at a time
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -49,42 +50,111 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(poor: list[int], rich: list[int], lengths: list[int], room: int) -> tuple[list[int], list[int]] | None:
-    """Pieces to move from ``poor`` to ``rich`` and back that fill ``rich`` most, if any do."""
-    best, found = 0, None
-    options = [([i], lengths[i]) for i in poor] + [([i, j], lengths[i] + lengths[j]) for n, i in enumerate(poor[:40]) for j in poor[n + 1 : 40]]
-    back = sorted([(0, -1), *((lengths[j], j) for j in rich)])
-    for give, size in options:
-        # The smallest piece that makes enough room when it comes back; or none.
-        at = bisect_left(back, (size - room, -1))
-        if at < len(back) and best < size - back[at][0]:
-            best, found = size - back[at][0], (give, [] if back[at][1] < 0 else [back[at][1]])
-    return found
+def _offers(pieces: list[int], lengths: list[int]) -> dict[int, tuple[int, ...]]:
+    """Every total length of one or two of the pieces, with pieces that have it; one is preferred to two."""
+    alike: dict[int, list[int]] = defaultdict(list)
+    for i in pieces:
+        alike[lengths[i]].append(i)
+    offers: dict[int, tuple[int, ...]] = {size: (same[0],) for size, same in alike.items()}
+    for (a, same), (b, others) in combinations_with_replacement(alike.items(), 2):
+        if a != b or len(same) > 1:
+            offers.setdefault(a + b, (same[0], others[-1]))
+    return offers
 
 
-def local_search(bins: list[list[int]], lengths: list[int], capacity: int, effort: int = EFFORT) -> list[list[int]]:
+class _Partners:
+    """The underfull bins, found by their room and the length of a piece in them.
+
+    A key is ``room * (capacity + 1) + length``; length 0 stands for no piece.
+    """
+
+    def __init__(self, capacity: int):
+        self.unit = capacity + 1
+        self.bins: dict[int, dict[int, None]] = {}
+        self.keys = np.zeros(0, np.int64)
+        self.rooms = np.zeros(0, np.int64)
+
+    def change(self, b: int, room: int, held: list[int], add: bool) -> None:
+        """Add or remove bin ``b`` with this room and these lengths; full and empty bins are no partners."""
+        if not held or not room:
+            return
+        keys = sorted({room * self.unit + length for length in (0, *held)})
+        changed = []
+        for key in keys:
+            if add:
+                if key not in self.bins:
+                    changed.append(key)
+                self.bins.setdefault(key, {})[b] = None
+            else:
+                del self.bins[key][b]
+                if not self.bins[key]:
+                    del self.bins[key]
+                    changed.append(key)
+        self.keys = self._changed(self.keys, changed, add)
+        if keys[0] in changed:
+            self.rooms = self._changed(self.rooms, [room], add)
+
+    @staticmethod
+    def _changed(values: np.ndarray, some: list[int], add: bool) -> np.ndarray:
+        at = values.searchsorted(some)
+        return np.insert(values, at, some) if add else np.delete(values, at)
+
+    def best(self, sizes: list[int], room: int) -> tuple[int, int, int] | None:
+        """The exchange that raises the sum of squared fills most: size to give, the partner, length that comes back.
+
+        ``room`` is that of the giving bin; partners have no more. Of each room, the
+        shortest piece is taken back that still lets the given ones fit.
+        """
+        rooms = self.rooms[: self.rooms.searchsorted(room, "right")]
+        most, found = 0, None
+        for start in range(0, len(sizes) if len(rooms) else 0, step := AT_ONCE // max(1, len(rooms)) + 1):
+            size = np.array(sizes[start : start + step])[:, None]
+            first = rooms * self.unit
+            at = self.keys.searchsorted(first + np.maximum(size - rooms, 0))
+            back = self.keys[np.minimum(at, len(self.keys) - 1)] - first
+            moved = np.where((at < len(self.keys)) & (back < np.minimum(size, self.unit)), size - back, 0)
+            gain = moved * (room - rooms + moved)
+            n, m = divmod(int(gain.argmax()), len(rooms))
+            if gain[n, m] > most:
+                most = gain[n, m]
+                found = int(size[n, 0]), next(iter(self.bins[int(first[m] + back[n, m])])), int(back[n, m])
+        return found
+
+
+def local_search(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Exchange pieces between underfull bins while the sum of squared fills rises; drop bins that empty.
 
-    ``effort`` limits how many fuller partners each bin tries in one pass.
+    Each bin, the emptiest first, looks among all fuller ones for the best
+    exchange. At the end no single exchange between any two bins would help.
     """
-    fill = [sum(lengths[i] for i in b) for b in bins]
+    bins = [list(b) for b in bins]
+    room = [capacity - sum(lengths[i] for i in b) for b in bins]
+    partners = _Partners(capacity)
+
+    def change(b: int, add: bool) -> None:
+        partners.change(b, room[b], [lengths[i] for i in bins[b]], add)
+
+    for b in range(len(bins)):
+        change(b, True)
     improved = True
     while improved:
         improved = False
-        order = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: fill[b])
-        for n, poor in enumerate(order):
-            for rich in reversed(order[max(n + 1, len(order) - effort) :]):
-                # Moving d from a poorer to a richer bin raises the sum of squares, for any d > 0.
-                if not bins[poor] or fill[rich] >= capacity or fill[rich] < fill[poor]:
-                    continue
-                if swap := _exchange(bins[poor], bins[rich], lengths, capacity - fill[rich]):
-                    give, take = swap
-                    gained = sum(lengths[i] for i in give) - sum(lengths[i] for i in take)
-                    bins[poor] = [i for i in bins[poor] if i not in give] + take
-                    bins[rich] = [i for i in bins[rich] if i not in take] + give
-                    fill[poor] -= gained
-                    fill[rich] += gained
-                    improved = True
+        for poor in sorted((b for b in range(len(bins)) if bins[b] and room[b]), key=lambda b: -room[b]):
+            change(poor, False)
+            while bins[poor] and room[poor]:
+                offers = _offers(bins[poor], lengths)
+                if not (exchange := partners.best(list(offers), room[poor])):
+                    break
+                size, rich, back = exchange
+                change(rich, False)
+                take = [next(i for i in bins[rich] if lengths[i] == back)] if back else []
+                bins[poor] = [i for i in bins[poor] if i not in offers[size]] + take
+                bins[rich] = [i for i in bins[rich] if i not in take] + list(offers[size])
+                room[poor] += size - back
+                room[rich] -= size - back
+                change(rich, True)
+                improved = True
+            change(poor, True)
     return [b for b in bins if b]
 
 

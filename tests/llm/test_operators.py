@@ -113,6 +113,28 @@ def test_local_search_empties_a_bin():
     assert sorted(itertools.chain(*bins)) == list(range(6)) and len(bins) == 3
 
 
+def test_local_search_leaves_no_exchange_between_any_two_bins():
+    draw = random.Random(7)
+    for n, longest in ((60, 60), (90, 25), (40, 100)):
+        lengths = [draw.randint(1, longest) for _ in range(n)]
+        start = [[i] for i in range(n)]
+        bins = packing.local_search(start, lengths, 100)
+        assert sorted(itertools.chain(*bins)) == list(range(n)) and start == [[i] for i in range(n)]
+        fills = [sum(lengths[i] for i in b) for b in bins]
+        assert max(fills) <= 100
+        for (poor, p), (rich, r) in itertools.permutations(zip(bins, fills, strict=True), 2):
+            if p <= r < 100:
+                gives = {lengths[i] for i in poor} | {lengths[i] + lengths[j] for i, j in itertools.combinations(poor, 2)}
+                assert not any(0 < give - back <= 100 - r for give in gives for back in (0, *(lengths[i] for i in rich)))
+
+
+def test_local_search_saves_bins_that_best_fit_needs():
+    draw = random.Random(1)
+    lengths = [draw.randint(300, 1100) for _ in range(3000)]
+    first = packing.best_fit(lengths, 2048)
+    assert -(-sum(lengths) // 2048) <= len(packing.local_search(first, lengths, 2048)) < len(first)
+
+
 def test_near_copies_equal_brute_force(documents, texts, scratch):
     found = near_copies.near_copies(documents, scratch).collect()
     assert len(found) == len(texts)
