@@ -64,9 +64,14 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document repeats elsewhere in strings of 400 bytes, and a digest of what stays."""
-    cut = repeated_text.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), Scratch(spark, "repeats"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """How much of every document repeats elsewhere in strings of 400 bytes, and a digest of what stays.
+
+    ``n_in_words`` counts the bytes in repeated passages of over 50 words. Many of
+    these are shorter than 400 bytes; they are reported and not removed.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    cut = repeated_text.remove_repeats(docs, Scratch(spark, "repeats"), words=51, cut_words=False)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "n_in_words")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -326,23 +326,25 @@ def repeated_passages(texts: DataFrame, scratch: Scratch, length: int) -> DataFr
     return whole.union(whole_cells).select("row_key", "start", (F.col("start") + F.col("count")).alias("stop")).union(found).union(single).distinct()
 
 
-def remove_repeats(documents: DataFrame, scratch: Scratch, length: int = 400, id_col: str = "doc_id", text_col: str = "text", words: int = 0) -> DataFrame:
+def remove_repeats(documents: DataFrame, scratch: Scratch, length: int = 400, id_col: str = "doc_id", text_col: str = "text", words: int = 0, cut_words: bool = True) -> DataFrame:
     """Drop every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     With ``words``, passages of so many words that occur again go as well,
     however short; white space and the punctuation around words may differ.
+    Without ``cut_words`` they are only counted.
 
     Texts are taken as UTF-8 and matches never cross them; a second start in
     the same text counts. All matches are judged on the input. Returns
     ``documents`` with ``n_bytes``, ``kept`` (the remaining bytes, which may
-    end within a character), ``n_removed`` and ``n_spans`` (removed runs).
+    end within a character), ``n_removed``, ``n_spans`` (removed runs) and
+    ``n_in_words`` (bytes in repeated passages of ``words`` words).
 
     Null and empty texts have nothing to remove. Repeated rows each lose
     their long passages. Columns with the names of results are replaced.
     ``length`` must be above 100, and ``words`` above 25.
     """
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    docs = documents.drop("n_bytes", "kept", "n_removed", "n_spans").withColumns({"_data": data, "_key": F.xxhash64(F.col(id_col), data)})
+    docs = documents.drop("n_bytes", "kept", "n_removed", "n_spans", "n_in_words").withColumns({"_data": data, "_key": F.xxhash64(F.col(id_col), data)})
     texts = docs.select(F.col("_key").alias("row_key"), F.col("_data").alias("data")).where(F.octet_length("data") >= length)
     ranges = repeated_passages(texts, scratch, length).withColumn("in_words", F.lit(False))
     if words:
@@ -353,24 +355,26 @@ def remove_repeats(documents: DataFrame, scratch: Scratch, length: int = 400, id
         ranges = ranges.union(found.withColumn("in_words", F.lit(True)))
     by_row = ranges.groupBy("row_key").agg(F.collect_list(F.struct("start", "stop", "in_words")).alias("_ranges")).withColumnRenamed("row_key", "_key")
 
-    @F.pandas_udf("kept binary, n_removed long, n_spans long")
+    results = ["kept", "n_removed", "n_spans", "n_in_words"]
+
+    @F.pandas_udf("kept binary, n_removed long, n_spans long, n_in_words long")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([without(t, r, length, words) for t, r in zip(texts, ranges, strict=True)], columns=["kept", "n_removed", "n_spans"])
+        return pd.DataFrame([without(t, r, length, words, cut_words) for t, r in zip(texts, ranges, strict=True)], columns=results)
 
     cut = cut.asNondeterministic()  # else a filter on its results cuts every text a second time
     return (
         docs.join(by_row, "_key", "left")
         .withColumn("_cut", cut("_data", "_ranges"))
-        .withColumns({"n_bytes": F.octet_length("_data").cast("long"), "kept": F.col("_cut.kept"), "n_removed": F.col("_cut.n_removed"), "n_spans": F.col("_cut.n_spans")})
+        .withColumns({"n_bytes": F.octet_length("_data").cast("long")} | {name: F.col(f"_cut.{name}") for name in results})
         .drop("_key", "_data", "_ranges", "_cut")
     )
 
 
-def without(text: bytes, ranges: list[dict] | None, length: int, words: int = 0) -> tuple[bytes, int, int]:
-    """``text`` without the passages that start in ``ranges``, the bytes removed and the removed runs."""
+def without(text: bytes, ranges: list[dict] | None, length: int, words: int = 0, cut_words: bool = True) -> tuple[bytes, int, int, int]:
+    """``text`` without the passages that start in ``ranges``, the bytes removed, the removed runs and the bytes in passages of words."""
     if ranges is None or not len(ranges):
-        return text, 0, 0
-    edges = np.zeros(len(text) + 1, np.int64)
+        return text, 0, 0, 0
+    edges, word_edges = np.zeros((2, len(text) + 1), np.int64)
     starts, ends = word_bounds(np.frombuffer(text, np.uint8)) if words else ([], [])
     for r in ranges:
         if not r["in_words"]:
@@ -380,10 +384,14 @@ def without(text: bytes, ranges: list[dict] | None, length: int, words: int = 0)
         # Only matches from the first byte of a code are of whole words.
         first, stop = -(-r["start"] // CODE), -(-r["stop"] // CODE)
         if first < stop:
-            edges[starts[first]] += 1
-            edges[ends[stop - 2 + words]] -= 1
+            word_edges[starts[first]] += 1
+            word_edges[ends[stop - 2 + words]] -= 1
+    in_words = np.cumsum(word_edges[:-1]) > 0
     gone = np.cumsum(edges[:-1]) > 0
-    return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+    if cut_words:
+        gone |= in_words
+    spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+    return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), spans, int(in_words.sum())
 
 
 @F.pandas_udf(StringType())

@@ -394,3 +394,14 @@ def test_empty_tables_give_empty_results(documents, scratch):
     assert fingerprints.fingerprint_edits(none, 2).count() == 0
     assert packing.pack_pieces(tokens.token_pieces(none, TOKENIZER, 64), 64, 1).count() == 0
     assert language_model.score_documents(none, F.lit(False), TOKENIZER, scratch).count() == 0
+
+
+def test_short_passages_of_many_words_are_counted_and_only_cut_on_demand(spark, scratch):
+    shared = " ".join(f"w{i:02}" for i in range(51))  # made up: 203 bytes
+    texts = {1: "a b c, " + shared + ". d", 2: "e f (" + shared.replace(" ", "\n") + ") g", 3: " ".join(prose(3, 60)), 4: shared.rsplit(" ", 1)[0], 5: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    counted = {r["doc_id"]: r for r in repeated_text.remove_repeats(docs, scratch, words=51, cut_words=False).collect()}
+    assert {i: r["n_in_words"] for i, r in counted.items()} == {1: 204, 2: 205, 3: 0, 4: 0, 5: 0}
+    assert all(r["n_removed"] == r["n_spans"] == 0 and r["kept"].decode() == (texts[i] or "") for i, r in counted.items())
+    cut = {r["doc_id"]: r for r in repeated_text.remove_repeats(docs, scratch, words=51).collect()}
+    assert {i: r["n_removed"] for i, r in cut.items()} == {1: 204, 2: 205, 3: 0, 4: 0, 5: 0} and cut[1]["kept"] == b"a b c,  d"
