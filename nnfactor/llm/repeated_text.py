@@ -350,6 +350,7 @@ def remove_repeats(documents: DataFrame, scratch: Scratch, length: int = 400, id
     if words:
         coded = docs.where(F.octet_length("_data") >= 2 * words - 1).select(F.col("_key").alias("row_key"), _coded("_data").alias("data"))
         passages = Scratch(scratch.spark, "words", scratch.root)
+        coded = passages.materialize(coded, "coded")  # read three times
         found = scratch.materialize(repeated_passages(coded, passages, CODE * words), "in-words")
         passages.close()
         ranges = ranges.union(found.withColumn("in_words", F.lit(True)))
