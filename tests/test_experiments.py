@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 
 from nnfactor.plans import experiment_jobs as J
@@ -122,3 +124,19 @@ def test_file_sweep_leaves_bad_files_out(spark, tmp_path, fits):
     spark.createDataFrame(lines[-1:], "source string, line_no long, line string").write.parquet(f"{tmp_path}/bad/rating_lines.parquet")
     with pytest.raises(ValueError, match="no ratings"):
         J.sweep_rating_files(spark, f"{tmp_path}/bad")
+
+
+@pytest.mark.parametrize("algorithm", ["ALS", "HALS"])
+def test_trials_of_one_count_run_side_by_side(spark, monkeypatch, algorithm):
+    all_begun = Barrier(3, timeout=60)
+    name = "fit_als" if algorithm == "ALS" else "train_hals"
+    real = getattr(X, name)
+
+    def fit(*args, **kwargs):
+        all_begun.wait()
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(X, name, fit)
+    ratings = spark.createDataFrame(RATINGS, "user long, item long, rating double")
+    rows = X.iteration_sweep(spark, ratings, algorithm, 2, 2, 1, 3, 1, 3, 0, 2).collect()
+    assert [(r["max_iter"], r["trial"], r["seed"]) for r in rows] == [(m, t, t) for m in (1, 2) for t in (1, 2, 3)]
