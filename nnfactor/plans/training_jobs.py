@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from nnfactor.operators import factors as FX
 from nnfactor.operators import metrics as MX
+from nnfactor.operators.layouts import CellLayouts
 from nnfactor.operators.ratings import prepare_cells
 from nnfactor.plans.als import als_factors, fit_als
 from nnfactor.plans.estimator import HALS, model_factors
@@ -118,17 +119,17 @@ def error_per_round(spark: SparkSession, folder: str, rounds: int = 8, sweeps: i
     """Input-row and whole-matrix error after every round of a run from the saved rank-4 start."""
     start, rank, _ = _saved_start(spark, folder, START)
     cells = _cells(spark, folder)
+    layouts = CellLayouts(cells)
     trace: list[tuple] = []
 
     def record(r: int, w: SideState, h: SideState) -> None:
-        sizes = {"user_bytes": w.n_bytes(), "item_bytes": h.n_bytes(), "limit": FX.factor_broadcast_limit(spark)}
-        s = MX.error_sums(cells, w.factors(), h.factors(), **sizes).first()
-        rel = math.sqrt(s["row_residual_sq"] / s["norm_sq"]) if s["norm_sq"] > 0 else None
+        s = layouts.error_sums(w.factors(), h.factors(), rank)
         of_all = float(np.sum(w.logical_gram() * h.logical_gram()))
-        trace.append((int(r), rel, math.sqrt(max(0.0, s["cell_residual_sq"] + of_all - s["cell_pred_sq"]))))
+        trace.append((int(r), MX.row_error(s), math.sqrt(max(0.0, s["cell_residual_sq"] + of_all - s["cell_pred_sq"]))))
 
-    result = train_hals(spark, cells, rank=rank, max_iter=rounds, inner_iters=sweeps, start=start, on_round=record)
+    result = train_hals(spark, layouts, rank=rank, max_iter=rounds, inner_iters=sweeps, start=start, on_round=record)
     result.release()
+    layouts.release()
     cells.unpersist()
     return spark.createDataFrame(sorted(trace), ROUND_SCHEMA)
 
