@@ -140,3 +140,18 @@ def test_trials_of_one_count_run_side_by_side(spark, monkeypatch, algorithm):
     ratings = spark.createDataFrame(RATINGS, "user long, item long, rating double")
     rows = X.iteration_sweep(spark, ratings, algorithm, 2, 2, 1, 3, 1, 3, 0, 2).collect()
     assert [(r["max_iter"], r["trial"], r["seed"]) for r in rows] == [(m, t, t) for m in (1, 2) for t in (1, 2, 3)]
+
+
+def test_all_topic_counts_are_tried_side_by_side(spark, tmp_path, monkeypatch):
+    # Made-up counts of made-up words.
+    rows = [(d, 0, f"w{t}", d % 3 + t) for d in range(6) for t in range(1, 5)]
+    spark.createDataFrame(rows, "doc_id long, chunk int, term string, count long").write.parquet(f"{tmp_path}/doc_terms.parquet")
+    all_begun, real = Barrier(9, timeout=60), J.train_hals
+
+    def fit(*args, **kwargs):
+        all_begun.wait()
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(J, "train_hals", fit)
+    found = J.choose_topic_count(spark, str(tmp_path), ranks=(1, 2, 3), rounds=1).collect()
+    assert sorted((r["rank"], r["trial"]) for r in found) == [(k, t) for k in (1, 2, 3) for t in (1, 2, 3)]
