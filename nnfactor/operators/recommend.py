@@ -1,45 +1,26 @@
 """Ranked lists from factor tables, and factors for users a model doesn't know.
 
-The best items of a user are those with the largest dot products. All users
-are compared with all items, in blocks: a few hundred users against a few
-thousand items are one matrix product, of which every user keeps the ``k``
-best entries. So each block pair passes on ``k`` rows a user, and no table of
-all scores exists anywhere.
+The best items of a user are those with the largest dot products. Users are
+dealt into parts, and all items stream past each part. A user's ``k`` best
+items so far stay beside the user, so no task holds all items, only finished
+lists leave it, and no table of scores exists anywhere. Items too short to
+enter a user's list are passed over without computing their scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nnfactor.operators.factors import broadcast_limit, cross_product, factor_bytes, gram_matrix, maybe_broadcast, zeros
+from nnfactor.operators.factors import cross_product, gram_matrix, zeros
+from nnfactor.operators.kernels import make_ranking_kernel
 
-USERS, ITEMS = 512, 2048
-
-
-def best_entries(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the ``k`` largest entries of each row, those of ties that come first; -inf never counts."""
-    if scores.shape[1] > k:
-        last = -np.partition(-scores, k - 1, axis=1)[:, k - 1 : k]
-        above, tied = scores > last, scores == last
-        chosen = above | (tied & (np.cumsum(tied, axis=1) <= k - above.sum(axis=1, keepdims=True)))
-    else:
-        chosen = np.ones(scores.shape, bool)
-    return np.nonzero(chosen & (scores > -np.inf))
-
-
-def _blocks(factors: DataFrame, name: str, n_blocks: int) -> DataFrame:
-    """Factor rows gathered by a hash of their id into blocks, whose size the number of blocks bounds."""
-    rows = factors.select(_block("id", n_blocks).alias(f"{name}_block"), F.struct("id", "features").alias("row"))
-    return rows.groupBy(f"{name}_block").agg(F.array_sort(F.collect_list("row")).alias(f"{name}s"))
-
-
-def _block(column: str, n_blocks: int):
-    return F.pmod(F.xxhash64(column), F.lit(n_blocks)).cast("int")
+# The most users of a part, users that are worth a part of their own, and items compared at a time.
+USERS, FEW_USERS, ITEMS = 32_768, 1000, 1024
 
 
 def top_items(user_factors: DataFrame, item_factors: DataFrame, seen: DataFrame, k: int, digits: int = 12) -> DataFrame:
@@ -50,36 +31,17 @@ def top_items(user_factors: DataFrame, item_factors: DataFrame, seen: DataFrame,
     the smaller item. A user with fewer items left gets fewer rows. Ids are
     whole numbers and occur once in each table.
     """
-    n_users = user_factors.count()
-    n_items, rank = item_factors.agg(F.count("*"), F.coalesce(F.max(F.size("features")), F.lit(1))).first()
-    user_blocks, item_blocks = n_users // USERS + 1, n_items // ITEMS + 1
-
-    pairs = seen.select("user", "item").distinct().select(_block("user", user_blocks).alias("user_block"), _block("item", item_blocks).alias("item_block"), "user", "item")
-    # A block pair has at most USERS * ITEMS such pairs, however many ratings one user has.
-    left_out = pairs.groupBy("user_block", "item_block").agg(F.collect_list("user").alias("seen_users"), F.collect_list("item").alias("seen_items"))
-    users = _blocks(user_factors, "user", user_blocks).withColumn("item_block", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))))
-    items = maybe_broadcast(_blocks(item_factors, "item", item_blocks), factor_bytes(n_items, rank), broadcast_limit(seen.sparkSession))
-
-    def rank_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def unpack(rows) -> tuple[np.ndarray, np.ndarray]:
-            return np.array([r["id"] for r in rows], np.int64), np.stack([r["features"] for r in rows])
-
-        for batch in batches:
-            for us, its, no_users, no_items in zip(batch["users"], batch["items"], batch["seen_users"], batch["seen_items"], strict=True):
-                (u, w), (i, h) = unpack(us), unpack(its)
-                exact = w @ h.T
-                scores = np.round(exact, digits)
-                if no_users is not None:
-                    row, column = np.searchsorted(u, no_users), np.searchsorted(i, no_items)
-                    known = (u[np.minimum(row, len(u) - 1)] == no_users) & (i[np.minimum(column, len(i) - 1)] == no_items)
-                    scores[row[known], column[known]] = -np.inf
-                row, column = best_entries(scores, k)
-                yield pd.DataFrame({"user": u[row], "item": i[column], "score": exact[row, column], "rounded": scores[row, column]})
-
-    joined = users.join(left_out, ["user_block", "item_block"], "left").join(items, "item_block").select("users", "items", "seen_users", "seen_items")
-    best = joined.mapInPandas(rank_block, "user long, item long, score double, rounded double")
-    position = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("rounded"), "item"))
-    return best.withColumn("position", position).where(F.col("position") <= k).select("user", "position", "item", "score")
+    n_users, cores = user_factors.count(), seen.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, math.ceil(n_users / USERS), min(2 * cores, math.ceil(n_users / FEW_USERS)))
+    lists = seen.groupBy(F.col("user").alias("id")).agg(F.collect_set(F.col("item").cast("long")).alias("seen"))
+    users = user_factors.join(lists, "id", "left").select(
+        F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"), F.lit(False).alias("is_item"), F.col("id").cast("long").alias("id"), "features", "seen"
+    )
+    items = item_factors.select(
+        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(True).alias("is_item"), F.col("id").cast("long").alias("id"), "features", F.lit(None).alias("seen")
+    )
+    met = users.unionByName(items).repartitionById(parts, F.col("part")).sortWithinPartitions("part", "is_item")
+    return met.mapInArrow(make_ranking_kernel(k, digits, ITEMS), "user long, position int, item long, score double")
 
 
 def similar_items(item_factors: DataFrame, k: int) -> DataFrame:

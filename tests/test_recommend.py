@@ -38,6 +38,13 @@ def test_top_items_equal_brute_force_across_blocks_and_ties(spark, monkeypatch):
     assert R.top_items(none, none, table, 3).count() == 0
 
 
+def test_only_finished_lists_leave_the_tasks(spark):
+    rows = factors(spark, [(i, [float(i), 1.0]) for i in range(20)])
+    found = R.top_items(rows, rows, spark.createDataFrame([(1, 1)], "user long, item long"), 3)
+    plan = found._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "Window" not in plan
+
+
 def test_top_k_per_user_on_the_tables(spark):
     folder = data_dir("sf0.001")
     con = duckdb.connect()
