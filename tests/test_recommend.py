@@ -6,10 +6,12 @@ import itertools
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import data_dir, factors
 
 from nnfactor.operators import recommend as R
+from nnfactor.operators.kernels import make_ranking_kernel
 from nnfactor.plans import recommend_jobs
 from nnfactor.plans.estimator import HALSModel
 
@@ -45,6 +47,26 @@ def test_only_finished_lists_leave_the_tasks(spark):
     assert "MapInArrow" in plan and "Window" not in plan
 
 
+def test_items_pass_by_without_being_held():
+    rng = np.random.default_rng(5)
+    held, before = [], pa.total_allocated_bytes()
+
+    def rows(ids, x, is_item):
+        n = len(ids)
+        features = pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, x.shape[1]), pa.int32()), pa.array(x.ravel()))
+        columns = [pa.array(np.zeros(n, np.int32)), pa.array([is_item] * n), pa.array(ids), features, pa.nulls(n, pa.list_(pa.int64()))]
+        return pa.RecordBatch.from_arrays(columns, names=["part", "is_item", "id", "features", "seen"])
+
+    def batches():
+        yield rows(np.arange(50), rng.random((50, 10)), False)
+        for k in range(40):
+            yield rows(np.arange(5000) + 5000 * k, rng.random((5000, 10)), True)
+            held.append(pa.total_allocated_bytes() - before)
+
+    assert sum(batch.num_rows for batch in make_ranking_kernel(4, 12, 1024)(batches())) == 200
+    assert max(held) < 4 * held[0]
+
+
 def test_top_k_per_user_on_the_tables(spark):
     folder = data_dir("sf0.001")
     con = duckdb.connect()
