@@ -10,7 +10,6 @@ import hashlib
 import json
 import math
 
-import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -25,7 +24,7 @@ from nnfactor.operators.ratings import prepare_cells
 from nnfactor.plans.als import als_factors, fit_als
 from nnfactor.plans.estimator import HALS, model_factors
 from nnfactor.plans.model_jobs import SNAPSHOT, rated_model
-from nnfactor.plans.training import SideState, run_identity, train_hals
+from nnfactor.plans.training import SideState, model_errors, run_identity, train_hals
 from nnfactor.sources import matrices as M
 from nnfactor.storage import Scratch, checkpoint_root, list_names, path_exists, write_text_whole
 
@@ -123,9 +122,8 @@ def error_per_round(spark: SparkSession, folder: str, rounds: int = 8, sweeps: i
     trace: list[tuple] = []
 
     def record(r: int, w: SideState, h: SideState) -> None:
-        s = layouts.error_sums(w.factors(), h.factors(), rank)
-        of_all = float(np.sum(w.logical_gram() * h.logical_gram()))
-        trace.append((int(r), MX.row_error(s), math.sqrt(max(0.0, s["cell_residual_sq"] + of_all - s["cell_pred_sq"]))))
+        s = model_errors(layouts, w, h)[0]
+        trace.append((int(r), MX.row_error(s), math.sqrt(max(0.0, s["cell_residual_sq"] + s["all_pred_sq"] - s["cell_pred_sq"]))))
 
     result = train_hals(spark, layouts, rank=rank, max_iter=rounds, inner_iters=sweeps, start=start, on_round=record)
     result.release()
