@@ -27,6 +27,7 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nnfactor.operators.factors import factor_broadcast_limit, factor_bytes
 from nnfactor.operators.metrics import predict
 from nnfactor.operators.ratings import prepare_cells, validate_ratings
 from nnfactor.plans.training import TrainResult, train_hals
@@ -258,7 +259,9 @@ class HALSModel(Model, _HALSParams, MLWritable, MLReadable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         """Append ``dot(W[user], H[item])``; NaN for a null id or one the model has not seen."""
-        return predict(dataset, self._user, self._item, self.getUserCol(), self.getItemCol(), self.getPredictionCol())
+        user_bytes, item_bytes = (factor_bytes(side.count(), self.getRank()) for side in (self._user, self._item))
+        limit = factor_broadcast_limit(dataset.sparkSession)
+        return predict(dataset, self._user, self._item, self.getUserCol(), self.getItemCol(), self.getPredictionCol(), user_bytes, item_bytes, limit)
 
     def copy(self, extra=None):
         that = HALSModel(self._user, self._item)

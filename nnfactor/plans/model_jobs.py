@@ -114,8 +114,9 @@ def transform_ratings(spark: SparkSession, folder: str) -> DataFrame:
     ratings = M.read_table(spark, folder, "ratings").select(
         "user_id", "movie_id", F.col("rating").cast("double"), F.col("rated_at").cast("timestamp")
     )
-    w, h, _ = _model(spark, folder, FINAL)
-    return MX.predict(ratings, w, h, "user_id", "movie_id")
+    w, h, rank = _model(spark, folder, FINAL)
+    user_bytes, item_bytes = (FX.factor_bytes(side.count(), rank) for side in (w, h))
+    return MX.predict(ratings, w, h, "user_id", "movie_id", user_bytes=user_bytes, item_bytes=item_bytes, limit=FX.factor_broadcast_limit(spark))
 
 
 def residual_norm(spark: SparkSession, folder: str) -> DataFrame:

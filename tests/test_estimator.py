@@ -104,3 +104,14 @@ def test_saving_spares_an_existing_folder(spark, tiny, tmp_path):
     model.write().save(str(tmp_path / "new"))
     model.release()
     assert HALSModel.load(str(tmp_path / "new")).userFactors.count() == 2
+
+
+def test_scoring_shuffles_no_row_where_the_factors_fit_a_broadcast(spark, ratings):
+    model = HALS(rank=2, maxIter=1, userCol="user_id", itemCol="movie_id").fit(ratings)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    try:
+        plan = model.transform(ratings)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
