@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nnfactor.operators import tiles
 from nnfactor.operators.layouts import CellLayouts
-from nnfactor.operators.metrics import error_sums
+from nnfactor.operators.metrics import error_sums, projected_gradient_norm
 from nnfactor.operators.ratings import prepare_cells
+from nnfactor.plans import training
 from nnfactor.plans.training import HalsTrainer, train_hals
 
 
@@ -53,3 +55,18 @@ def test_half_steps_neither_broadcast_factors_nor_move_tiles(spark, cells, monke
         join = max(n for n, line in enumerate(lines[:scan]) if "SortMergeJoin" in line)
         assert "Broadcast" not in plan
         assert not any("Exchange" in line or "Sort " in line for line in lines[join:scan]), plan
+
+
+def test_the_gradient_at_the_start_comes_from_tiles(spark, cells, monkeypatch):
+    start = [cells.select(F.col(side).alias("id")).distinct().select("id", F.array(F.lit(0.5), F.length(F.col("id").cast("string")) * 0.1).alias("features")) for side in ("user", "item")]
+    want = projected_gradient_norm(cells, *start, by="user", other="item", rank=2).first()["value"]
+    seen, run = [], HalsTrainer.run
+
+    def watched(self, *args, **kwargs):
+        seen.append(kwargs["start_gradient"])
+        return run(self, *args, **kwargs)
+
+    monkeypatch.setattr(HalsTrainer, "run", watched)
+    monkeypatch.setattr(training, "projected_gradient_norm", None)  # it would shuffle every cell
+    train_hals(spark, cells, rank=2, max_iter=1, inner_iters=1, start=tuple(start), stop_ratio=0.5)
+    assert seen == [pytest.approx(want)]
