@@ -57,6 +57,11 @@ def test_half_steps_neither_broadcast_factors_nor_move_tiles(spark, cells, monke
         assert not any("Exchange" in line or "Sort " in line for line in lines[join:scan]), plan
 
 
+def test_large_matrices_get_a_user_block_for_every_core():
+    assert tiles.user_blocks(9_000_000, 4, 8) == 8  # no core stays idle
+    assert tiles.user_blocks(300_000, 4, 8) == 3 and tiles.user_blocks(0, None, 8) == 1
+
+
 def test_the_gradient_at_the_start_comes_from_tiles(spark, cells, monkeypatch):
     start = [cells.select(F.col(side).alias("id")).distinct().select("id", F.array(F.lit(0.5), F.length(F.col("id").cast("string")) * 0.1).alias("features")) for side in ("user", "item")]
     want = projected_gradient_norm(cells, *start, by="user", other="item", rank=2).first()["value"]
