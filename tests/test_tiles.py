@@ -57,7 +57,9 @@ def test_half_steps_neither_broadcast_factors_nor_move_tiles(spark, cells, monke
         assert not any("Exchange" in line or "Sort " in line for line in lines[join:scan]), plan
 
 
-def test_large_matrices_get_a_user_block_for_every_core():
+def test_user_blocks_follow_the_cores_and_not_the_size_of_the_matrix():
+    # Each block takes all item factors, so what training moves would grow with cells times items.
+    assert [tiles.user_blocks(n, None, 12) for n in (30_000_000, 180_000_000, 700_000_000)] == [12, 12, 12]
     assert tiles.user_blocks(9_000_000, 4, 8) == 8  # no core stays idle
     assert tiles.user_blocks(300_000, 4, 8) == 3 and tiles.user_blocks(0, None, 8) == 1
 
